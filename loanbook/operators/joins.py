@@ -1,0 +1,66 @@
+"""Joins of the warehouse tables.
+
+Joins are on column lists, never on struct (row-value) equality, where NULL
+would match NULL. Broadcasting is left to the planner, which compares each
+side's estimated size with the broadcast threshold, and to adaptive execution,
+which re-plans from the sizes it measures; the only explicit broadcast is of
+a side whose row count was checked first.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loanbook import schema as S
+
+# Above this many rows a dimension is joined by shuffle rather than broadcast.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_snapshot(left: DataFrame, right: DataFrame, keys: Sequence[str] = tuple(S.SNAPSHOT_KEY),
+                  how: str = "inner") -> DataFrame:
+    """1:1 join of two snapshot-keyed tables on the composite key."""
+    return left.join(right, list(keys), how)
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Many-to-one lookup of a dimension row."""
+    return fact.join(dim, key, how)
+
+
+def join_star(fact: DataFrame, parts: Sequence[tuple[DataFrame, Sequence[str], str]]) -> DataFrame:
+    """Chained joins around one fact table: each part is (table, keys, how)."""
+    out = fact
+    for table, keys, how in parts:
+        out = out.join(table, list(keys), how)
+    return out
+
+
+def join_scalar_total(df: DataFrame, total: DataFrame) -> DataFrame:
+    """Attaches a one-row table (a total) to every row."""
+    if total.limit(2).count() != 1:
+        raise ValueError("the total must have exactly one row")
+    return df.crossJoin(F.broadcast(total))
+
+
+def semi_join(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Rows of df with a match in keys (EXISTS)."""
+    return df.join(keys, list(on), "left_semi")
+
+
+def anti_join(df: DataFrame, existing: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Rows of df without a match in existing (NOT EXISTS)."""
+    return df.join(existing, list(on), "left_anti")
+
+
+def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Marks df for broadcast only after counting that it holds at most ``row_limit`` rows.
+
+    Counting runs df once; use it on small aggregated sides only.
+    """
+    if df.limit(row_limit + 1).count() <= row_limit:
+        return F.broadcast(df)
+    return df
