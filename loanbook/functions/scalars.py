@@ -43,7 +43,7 @@ def bucket_values(c: "Column | str", groups: dict[str, Iterable[str]], default:
 def replace_zero(c: "Column | str", value=1) -> Column:
     """Swaps a zero for ``value``; NULL stays NULL."""
     c = col(c)
-    return F.when(c == 0, F.lit(value).cast(T.DecimalType(38, 0))).otherwise(c)
+    return F.when(c == 0, F.lit(value)).otherwise(c)
 
 
 def round_half_up(c: "Column | str", scale: int) -> Column:

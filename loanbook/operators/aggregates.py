@@ -59,7 +59,7 @@ def ratio_of_sums(num: "Column | str", den: "Column | str", scale: int = 4,
     With ``zero_as_one`` a zero divisor is replaced by 1, so the ratio equals the
     numerator; otherwise a zero divisor gives NULL.
     """
-    d = replace_zero(den, 1).cast("decimal(38,2)") if zero_as_one else col(den)
+    d = replace_zero(den, 1) if zero_as_one else col(den)
     return exact_ratio(num, d, scale, num_scale=2, den_scale=2)
 
 

@@ -14,7 +14,7 @@ it carries at most one row per key, period and spelling.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -31,21 +31,22 @@ def country_appearances(current: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _first_rows(df: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """Rows of df at the smallest ``order`` tuple of their key (several may tie)."""
-    first = F.min(F.struct(*order)).over(Window.partitionBy(key))
-    return df.where(F.struct(*order) == first)
+def _earliest(order: list[str], value: str) -> Column:
+    """The value of the smallest ``order`` tuple, preferring non-NULL values, then
+    the smallest: min over (order..., value is NULL, value)."""
+    ranked = F.struct(*[F.col(c) for c in order], F.col(value).isNull().alias("_null"),
+                      F.col(value).alias("_v"))
+    return F.min(ranked)["_v"]
 
 
 def country_attributes(current: DataFrame) -> DataFrame:
     """country_code, country, region, is_guarantor: one row per code seen in either role."""
     seen = country_appearances(current)
-    flags = seen.groupBy("code").agg(F.max(F.col("role") == 1).alias("is_guarantor"))
-    first = (_first_rows(seen, "code", ["end_of_period", "role"])
-             .groupBy("code")
-             .agg(F.min("name").alias("country"), F.min("region").alias("region")))
-    return (first.join(flags, "code")
-            .select(F.col("code").alias("country_code"), "country", "region", "is_guarantor"))
+    order = ["end_of_period", "role"]
+    return seen.groupBy(F.col("code").alias("country_code")).agg(
+        _earliest(order, "name").alias("country"),
+        _earliest(order, "region").alias("region"),
+        F.max(F.col("role") == 1).alias("is_guarantor"))
 
 
 def project_names(current: DataFrame) -> DataFrame:
@@ -53,9 +54,7 @@ def project_names(current: DataFrame) -> DataFrame:
     seen = (current.select("project_id", "end_of_period", "project_name")
             .where(F.col("project_id").isNotNull())
             .distinct())
-    return (_first_rows(seen, "project_id", ["end_of_period"])
-            .groupBy("project_id")
-            .agg(F.min("project_name").alias("project_name")))
+    return seen.groupBy("project_id").agg(_earliest(["end_of_period"], "project_name").alias("project_name"))
 
 
 def commonest_label(df: DataFrame, key: str, spelling: Column, weight: Column | None = None,
@@ -69,3 +68,31 @@ def commonest_label(df: DataFrame, key: str, spelling: Column, weight: Column |
                .groupBy(key, "_spelling").agg(F.sum("_weight").alias("_n")))
     return counted.groupBy(key).agg(
         F.min(F.struct((-F.col("_n")).alias("n"), F.col("_spelling").alias("s")))["s"].alias(label))
+
+
+# Reference SQL (DuckDB): CTEs continuing the current-rows CTEs with the
+# country attributes (``countries``) and project names (``projects``).
+DIMENSIONS_SQL = """,
+country_seen AS (
+    SELECT DISTINCT code, end_of_period, role, name, region FROM (
+        SELECT country_code AS code, end_of_period, 0 AS role, country AS name, region FROM cur
+        UNION ALL
+        SELECT guarantor_country_code, end_of_period, 1, guarantor, CAST(NULL AS VARCHAR) FROM cur
+    ) WHERE code IS NOT NULL
+),
+countries AS (
+    SELECT f.code AS country_code, f.country, f.region, g.is_guarantor FROM (
+        SELECT code, min(name) AS country, min(region) AS region FROM (
+            SELECT *, rank() OVER (PARTITION BY code ORDER BY end_of_period, role) AS r FROM country_seen
+        ) WHERE r = 1 GROUP BY code
+    ) f JOIN (SELECT code, bool_or(role = 1) AS is_guarantor FROM country_seen GROUP BY code) g
+      ON f.code = g.code
+),
+projects AS (
+    SELECT project_id, min(project_name) AS project_name FROM (
+        SELECT project_id, project_name,
+               rank() OVER (PARTITION BY project_id ORDER BY end_of_period) AS r
+        FROM cur WHERE project_id IS NOT NULL
+    ) WHERE r = 1 GROUP BY project_id
+)
+"""
