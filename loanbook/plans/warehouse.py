@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from loanbook import schema as S
 from loanbook.operators import current as C
-from loanbook.operators.dimensions import country_attributes, project_names
+from loanbook.operators.current import CURRENT_ROWS_SQL
+from loanbook.operators.dimensions import DIMENSIONS_SQL, country_attributes, project_names
 from loanbook.plans.audits import check_not_null, foreign_key_violations
 from loanbook.plans.history import read_partitioned_by_period, write_partitioned_by_period
 from loanbook.session import output_dir
@@ -213,3 +214,13 @@ def load_warehouse(spark: SparkSession, source, out: str | None = None) -> DataF
         except LoadRejected as exc:
             outcomes.append((f.file_id, str(exc), 0))
     return spark.createDataFrame(outcomes, "file_id long, status string, rows long")
+
+
+# Reference SQL (DuckDB) of the warehouse tables, over loan_snapshot and snapshot_batch.
+BUILD_LOANS_TABLE_SQL = CURRENT_ROWS_SQL + f"SELECT {', '.join(S.LOANS_COLUMNS)} FROM cur"
+BUILD_MONEY_TABLE_SQL = CURRENT_ROWS_SQL + f"SELECT {', '.join(S.MONEY_COLUMNS)} FROM cur"
+BUILD_DATES_TABLE_SQL = CURRENT_ROWS_SQL + f"SELECT {', '.join(S.DATES_COLUMNS)} FROM cur"
+BUILD_THIRDPARTY_TABLE_SQL = CURRENT_ROWS_SQL + f"SELECT {', '.join(S.THIRDPARTY_COLUMNS)} FROM cur"
+BUILD_PROJECTS_DIM_SQL = CURRENT_ROWS_SQL + DIMENSIONS_SQL + "SELECT project_id, project_name FROM projects"
+BUILD_COUNTRIES_DIM_SQL = CURRENT_ROWS_SQL + DIMENSIONS_SQL + (
+    "SELECT country_code, country, region, is_guarantor FROM countries")

@@ -42,5 +42,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of a writing job, under the checkpoint folder."""
-    return f"{checkpoint_dir(spark)}/loanbook-output/{job}/{uuid.uuid4().hex}"
+    """A new folder for one run of a writing job.
+
+    It lies under the cluster's checkpoint folder when one is named, else under the
+    session's warehouse folder, where Spark keeps written tables.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        base = spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/loanbook-output/{job}/{uuid.uuid4().hex}"
