@@ -39,13 +39,6 @@ def join_star(fact: DataFrame, parts: Sequence[tuple[DataFrame, Sequence[str], s
     return out
 
 
-def join_scalar_total(df: DataFrame, total: DataFrame) -> DataFrame:
-    """Attaches a one-row table (a total) to every row."""
-    if total.limit(2).count() != 1:
-        raise ValueError("the total must have exactly one row")
-    return df.crossJoin(F.broadcast(total))
-
-
 def semi_join(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """Rows of df with a match in keys (EXISTS)."""
     return df.join(keys, list(on), "left_semi")

@@ -133,3 +133,15 @@ WHERE borrowers_obligation IS NOT NULL AND due_to_bank IS NOT NULL AND due_third
   AND exchange_adjustment IS NOT NULL
   AND borrowers_obligation <> due_to_bank + due_third_party + exchange_adjustment
 """
+
+
+def check_primary_key(batch: DataFrame, existing: DataFrame | None = None,
+                      keys: tuple[str, ...] = tuple(S.SNAPSHOT_KEY)) -> DataFrame:
+    """Keys repeated inside ``batch`` (with how often) or already in ``existing``
+    (``stored`` true). Empty when the batch may be appended."""
+    counts = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    if existing is None:
+        return counts.where(F.col("rows") > 1).withColumn("stored", F.lit(False))
+    stored = existing.select(*keys).distinct().withColumn("stored", F.lit(True))
+    out = counts.join(stored, list(keys), "left").withColumn("stored", F.coalesce("stored", F.lit(False)))
+    return out.where((F.col("rows") > 1) | F.col("stored"))

@@ -67,14 +67,16 @@ def loans_by_status_group(spark: SparkSession, source, as_of=None,
 
 
 def loans_by_country(spark: SparkSession, source, as_of=None,
-                     filters: PortfolioFilters | None = None) -> DataFrame:
+                     filters: PortfolioFilters | None = None,
+                     countries: DataFrame | None = None) -> DataFrame:
     """country, country_code, total_loans per borrower country with loans at E,
     named as the country dimension keeps it; count descending."""
     book = open_book(spark, source)
     rows, period = C.latest_rows(book, as_of)
     counts = (apply_filters(rows, filters).where(F.col("country_code").isNotNull())
               .groupBy("country_code").agg(F.count(F.lit(1)).alias("total_loans")))
-    names = country_attributes(C.current_rows(book, C.period_at_most(period)))
+    names = countries if countries is not None else country_attributes(
+        C.current_rows(book, C.period_at_most(period)))
     out = counts.join(names.select("country_code", "country"), "country_code", "left")
     return sort_by_measure(out.select("country", "country_code", "total_loans"),
                            "total_loans", ["country_code"])

@@ -49,12 +49,22 @@ def _resum(df: DataFrame, keys: list) -> DataFrame:
         F.sum("loans").alias("loans"))
 
 
+def country_dimension(book, period, countries: DataFrame | None) -> DataFrame:
+    """The country dimension as of ``period``: the one given (for example the
+    warehouse's, maintained insert-only by the loads), or derived from the current
+    rows of every period up to ``period``, which resolves the whole history."""
+    if countries is not None:
+        return countries
+    return country_attributes(C.current_rows(book, C.period_at_most(period)))
+
+
 def exposure_by_code(book, code_column: str, name: str, as_of=None,
-                     filters: PortfolioFilters | None = None) -> DataFrame:
+                     filters: PortfolioFilters | None = None,
+                     countries: DataFrame | None = None) -> DataFrame:
     rows, period = C.latest_rows(book, as_of)
     rows = apply_filters(rows, filters).where(F.col(code_column).isNotNull())
     per_code = balances_by(rows, [code_column])
-    names = country_attributes(C.current_rows(book, C.period_at_most(period))).select(
+    names = country_dimension(book, period, countries).select(
         F.col("country_code").alias(code_column), F.col("country").alias(name))
     out = with_pct_due(per_code.join(names, code_column, "left"))
     out = out.select(name, code_column, "total_disbursed", "total_repaid", "total_due", "pct_due")
@@ -62,18 +72,21 @@ def exposure_by_code(book, code_column: str, name: str, as_of=None,
 
 
 def exposure_by_country(spark: SparkSession, source, as_of=None,
-                        filters: PortfolioFilters | None = None) -> DataFrame:
+                        filters: PortfolioFilters | None = None,
+                        countries: DataFrame | None = None) -> DataFrame:
     """country, country_code, total_disbursed, total_repaid, total_due, pct_due per
-    borrower country at E; disbursed descending."""
-    return exposure_by_code(open_book(spark, source), "country_code", "country", as_of, filters)
+    borrower country at E; disbursed descending. ``countries`` may pass a prebuilt
+    country dimension."""
+    return exposure_by_code(open_book(spark, source), "country_code", "country", as_of, filters, countries)
 
 
 def exposure_by_guarantor(spark: SparkSession, source, as_of=None,
-                          filters: PortfolioFilters | None = None) -> DataFrame:
+                          filters: PortfolioFilters | None = None,
+                          countries: DataFrame | None = None) -> DataFrame:
     """guarantor, guarantor_country_code and the same balances per guarantor country
     at E (loans without a guarantor left out); disbursed descending."""
     return exposure_by_code(open_book(spark, source), "guarantor_country_code", "guarantor",
-                            as_of, filters)
+                            as_of, filters, countries)
 
 
 def regional_balances(per_code: DataFrame, regions: DataFrame, by: list[str]) -> DataFrame:
@@ -90,15 +103,15 @@ def regional_balances(per_code: DataFrame, regions: DataFrame, by: list[str]) ->
 
 
 def exposure_by_region(spark: SparkSession, source, as_of=None,
-                       filters: PortfolioFilters | None = None) -> DataFrame:
+                       filters: PortfolioFilters | None = None,
+                       countries: DataFrame | None = None) -> DataFrame:
     """region, total_disbursed, total_repaid, total_due, pct_due per borrower region at
     E, the region being the one the country dimension keeps; disbursed descending."""
     book = open_book(spark, source)
     rows, period = C.latest_rows(book, as_of)
     rows = apply_filters(rows, filters).where(F.col("country_code").isNotNull())
     per_code = balances_by(rows, ["country_code"])
-    regions = country_attributes(C.current_rows(book, C.period_at_most(period))).select(
-        "country_code", "region")
+    regions = country_dimension(book, period, countries).select("country_code", "region")
     out = with_pct_due(regional_balances(per_code, regions, []))
     out = out.select("region", "total_disbursed", "total_repaid", "total_due", "pct_due")
     return sort_by_measure(out, "total_disbursed", ["region"])

@@ -84,6 +84,7 @@ def status_transitions(spark: SparkSession, source) -> DataFrame:
     w = Window.partitionBy("loan_number").orderBy("end_of_period")
     paired = (rows.withColumn("prev_eop", F.lag("end_of_period").over(w))
               .withColumn("from_status", F.lag("status").over(w))
+              # One row per period: bounded by the months of history, not by the loans.
               .join(F.broadcast(periods), "end_of_period")
               .where(F.col("prev_eop") == F.col("previous_period")))
     return (paired.groupBy("end_of_period", "from_status", F.col("status").alias("to_status"))

@@ -20,7 +20,8 @@ from loanbook.sources.tables import open_book
 
 
 def recent_approvals(spark: SparkSession, source, as_of=None, months: int = 3,
-                     filters: PortfolioFilters | None = None) -> DataFrame:
+                     filters: PortfolioFilters | None = None,
+                     projects: DataFrame | None = None) -> DataFrame:
     """Loans at E approved from E minus ``months`` months to E, with the project name
     the project dimension keeps and the loan's terms; newest approval first."""
     book = open_book(spark, source)
@@ -28,7 +29,8 @@ def recent_approvals(spark: SparkSession, source, as_of=None, months: int = 3,
     recent = (apply_filters(rows, filters)
               .where(F.col("project_id").isNotNull())
               .where(months_window("board_approval_date", period, -months)))
-    names = project_names(C.current_rows(book, C.period_at_most(period)))
+    names = projects if projects is not None else project_names(
+        C.current_rows(book, C.period_at_most(period)))
     out = recent.drop("project_name").join(names, "project_id", "left").select(
         "loan_number", "country_code", "loan_status", "loan_type", "project_name",
         "original_principal_amount", "interest_rate", "board_approval_date",
