@@ -32,6 +32,17 @@ def finished_batches(batches: DataFrame) -> DataFrame:
     return batches.where(F.col("finished_at").isNotNull()).select("batch_id", "finished_at")
 
 
+def resolve(snapshot: DataFrame, batches: DataFrame) -> DataFrame:
+    """One row per (end_of_period, loan_number) of ``snapshot``: the row of the
+    finished batch that finished last, ties to the greater batch_id."""
+    # The batch table has one row per load; the planner broadcasts it when its
+    # estimated size is under the broadcast threshold and shuffles otherwise.
+    rows = snapshot.join(finished_batches(batches), "batch_id")
+    w = Window.partitionBy(*S.SNAPSHOT_KEY).orderBy(F.desc("finished_at"), F.desc("batch_id"))
+    rows = rows.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1)
+    return rows.select(*S.SNAPSHOT_COLUMNS, "batch_id")
+
+
 def current_rows(book: LoanBook, period_filter: Column | None = None) -> DataFrame:
     """One row per (end_of_period, loan_number): the 33 columns as stored and the
     winning batch_id.
@@ -42,12 +53,7 @@ def current_rows(book: LoanBook, period_filter: Column | None = None) -> DataFra
     snapshot = book.snapshot
     if period_filter is not None:
         snapshot = snapshot.where(period_filter)
-    # The batch table has one row per load; the planner broadcasts it when its
-    # estimated size is under the broadcast threshold and shuffles otherwise.
-    rows = snapshot.join(finished_batches(book.batches), "batch_id")
-    w = Window.partitionBy(*S.SNAPSHOT_KEY).orderBy(F.desc("finished_at"), F.desc("batch_id"))
-    rows = rows.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1)
-    return rows.select(*S.SNAPSHOT_COLUMNS, "batch_id")
+    return resolve(snapshot, book.batches)
 
 
 def _as_date(value) -> dt.date | None:
@@ -103,11 +109,27 @@ def previous_period(book: LoanBook, period: dt.date | None) -> dt.date | None:
 
 def latest_approval_year(book: LoanBook, period: dt.date | None) -> int | None:
     """A: the greatest calendar year of board_approval_date over current rows of
-    every period up to ``period``."""
+    every period up to ``period``.
+
+    The greatest year over all rows of finished batches bounds A from above, and it
+    is A as soon as one key approved in that year keeps such a row after the
+    resolution. So only the keys with a row approved in that year are resolved
+    (all their versions, so the resolution stays exact); the whole history is
+    resolved only when none of them keeps the year.
+    """
     if period is None:
         return None
-    rows = current_rows(book, period_at_most(period))
-    return rows.agg(F.max(F.year("board_approval_date"))).first()[0]
+    history = book.snapshot.where(period_at_most(period))
+    finished = history.join(finished_batches(book.batches).select("batch_id"), "batch_id", "left_semi")
+    upper = finished.agg(F.max(F.year("board_approval_date"))).first()[0]
+    if upper is None:
+        return None
+    in_year = F.col("board_approval_date").between(F.lit(dt.date(upper, 1, 1)), F.lit(dt.date(upper, 12, 31)))
+    keys = finished.where(in_year).select(*S.SNAPSHOT_KEY).distinct()
+    winners = resolve(history.join(keys, S.SNAPSHOT_KEY, "left_semi"), book.batches)
+    if winners.where(in_year).limit(1).count() > 0:
+        return upper
+    return resolve(history, book.batches).agg(F.max(F.year("board_approval_date"))).first()[0]
 
 
 # Reference SQL (DuckDB) for current rows, over views loan_snapshot and

@@ -17,7 +17,7 @@ from loanbook import schema as S
 from loanbook.operators import current as C
 from loanbook.operators.current import CURRENT_ROWS_SQL
 from loanbook.operators.dimensions import DIMENSIONS_SQL, country_attributes, project_names
-from loanbook.plans.audits import check_not_null, foreign_key_violations
+from loanbook.plans.audits import foreign_key_violations
 from loanbook.plans.history import read_partitioned_by_period, write_partitioned_by_period
 from loanbook.session import output_dir
 from loanbook.sources.tables import open_book
@@ -166,14 +166,21 @@ def load_snapshot(spark: SparkSession, root: str, batch: DataFrame) -> dict[str,
     """
     wh = read_warehouse(spark, root)
     batch = batch.select(*S.SNAPSHOT_COLUMNS)
-    repeated = batch.groupBy(*S.SNAPSHOT_KEY).count().where(F.col("count") > 1).limit(1).count()
-    existing = batch.join(wh["loans"].select(*S.SNAPSHOT_KEY), S.SNAPSHOT_KEY, "left_semi").limit(1).count()
-    missing = check_not_null(batch, S.REQUIRED_COLUMNS).limit(1).count()
-    too_long = batch.where(F.greatest(*[F.length(c) - F.lit(S.text_width(c)) for c in S.TEXT_COLUMNS]) > 0) \
-        .limit(1).count()
-    problems = [name for name, n in [("key repeated in the batch", repeated), ("key already loaded", existing),
-                                     ("NULL in a required column", missing), ("text over its width", too_long)]
-                if n]
+    # One pass over the batch per key for all row rules, joined to the stored keys.
+    too_long = F.greatest(*[F.length(c) - F.lit(S.text_width(c)) for c in S.TEXT_COLUMNS]) > 0
+    missing = F.lit(False)
+    for c in S.REQUIRED_COLUMNS:
+        missing = missing | F.col(c).isNull()
+    per_key = batch.groupBy(*S.SNAPSHOT_KEY).agg(
+        F.count(F.lit(1)).alias("n"), F.max(missing).alias("missing"), F.max(F.coalesce(too_long, F.lit(False)))
+        .alias("too_long"))
+    stored = wh["loans"].select(*S.SNAPSHOT_KEY).distinct().withColumn("stored", F.lit(True))
+    verdict = per_key.join(stored, S.SNAPSHOT_KEY, "left").agg(
+        F.max(F.col("n") > 1).alias("repeated"), F.max(F.coalesce("stored", F.lit(False))).alias("existing"),
+        F.max("missing").alias("missing"), F.max("too_long").alias("too_long")).first()
+    problems = [text for text, hit in [
+        ("key repeated in the batch", verdict.repeated), ("key already loaded", verdict.existing),
+        ("NULL in a required column", verdict.missing), ("text over its width", verdict.too_long)] if hit]
     if problems:
         raise LoadRejected("batch rejected: " + ", ".join(problems))
 

@@ -133,3 +133,18 @@ def test_filters_and_as_of(spark, book):
     assert (f.total_loans, f.total_commitment) == (1, 1000)
     earlier = one(kpis.total_loans(spark, book, as_of="2024-05-15"))
     assert earlier.total_loans == 1
+
+
+def test_approval_year_anchor_ignores_superseded_versions(spark, book):
+    from loanbook.operators.current import latest_approval_year
+    # A restatement (batch 4, finished last) moves A5's approval back to 2019; the
+    # superseded version carried 2026, which must not become the anchor.
+    later = LOANS[5][:18] + (D(2026, 1, 1),) + LOANS[5][19:]
+    restated = LOANS[5][:18] + (D(2019, 1, 1),) + LOANS[5][19:]
+    rows = [_row(t, 2) for t in LOANS[1:5]] + [_row(later, 2), _row(restated, 4)]
+    batches = [(2, D(2024, 5, 31), "api", dt.datetime(2024, 6, 5), dt.datetime(2024, 6, 5, 1)),
+               (4, D(2024, 5, 31), "csv", dt.datetime(2024, 7, 1), dt.datetime(2024, 7, 1, 1))]
+    restatement = LoanBook(spark, snapshot=spark.createDataFrame(rows, S.HISTORY_SCHEMA),
+                           batches=spark.createDataFrame(batches, S.BATCH_SCHEMA))
+    assert latest_approval_year(restatement, D(2024, 5, 31)) == 2024
+    assert one(kpis.loans_ytd(spark, restatement)).total_loans == 1
