@@ -132,7 +132,7 @@ def latest_approval_year(book: LoanBook, period: dt.date | None) -> int | None:
     return resolve(history, book.batches).agg(F.max(F.year("board_approval_date"))).first()[0]
 
 
-# Reference SQL (DuckDB) for current rows, over views loan_snapshot and
+# Expected-result SQL (DuckDB) for current rows, over views loan_snapshot and
 # snapshot_batch; query tests build on it. ``latest`` holds the rows at E.
 CURRENT_ROWS_SQL = """
 WITH cur AS (

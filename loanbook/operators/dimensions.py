@@ -70,7 +70,7 @@ def commonest_label(df: DataFrame, key: str, spelling: Column, weight: Column |
         F.min(F.struct((-F.col("_n")).alias("n"), F.col("_spelling").alias("s")))["s"].alias(label))
 
 
-# Reference SQL (DuckDB): CTEs continuing the current-rows CTEs with the
+# Expected-result SQL (DuckDB): CTEs continuing the current-rows CTEs with the
 # country attributes (``countries``) and project names (``projects``).
 DIMENSIONS_SQL = """,
 country_seen AS (

@@ -117,7 +117,7 @@ def check_restricted_delete(spark: SparkSession, source, doomed: DataFrame | Non
     return restricted_deletes(rows, doomed).orderBy("project_id")
 
 
-# Reference SQL (DuckDB) of the checks, over loan_snapshot and snapshot_batch.
+# Expected-result SQL (DuckDB) of the checks, over loan_snapshot and snapshot_batch.
 CHECK_REQUIRED_COLUMNS_SQL = CURRENT_ROWS_SQL + " " + " UNION ALL ".join(
     f"SELECT end_of_period, loan_number, '{c}' AS column_name FROM cur WHERE {c} IS NULL"
     for c in S.REQUIRED_COLUMNS)

@@ -96,7 +96,7 @@ FROM groups
 """
 
 
-# Reference SQL (DuckDB) of the breakdowns, over loan_snapshot and snapshot_batch.
+# Expected-result SQL (DuckDB) of the breakdowns, over loan_snapshot and snapshot_batch.
 LOANS_BY_TYPE_SQL = _share_sql("loan_type")
 LOANS_BY_STATUS_SQL = _share_sql("loan_status")
 LOANS_BY_STATUS_GROUP_SQL = CURRENT_ROWS_SQL + f""",

@@ -134,7 +134,7 @@ def exposure_by_region_history(spark: SparkSession, source) -> DataFrame:
 
 _PCT = sql_exact_ratio("total_due", "CASE WHEN total_disbursed = 0 THEN 1 ELSE total_disbursed END", 4)
 
-# Reference SQL (DuckDB) of the exposure reports, over loan_snapshot and snapshot_batch.
+# Expected-result SQL (DuckDB) of the exposure reports, over loan_snapshot and snapshot_batch.
 EXPOSURE_BY_COUNTRY_SQL = CURRENT_ROWS_SQL + DIMENSIONS_SQL + f"""
 SELECT country, country_code, total_disbursed, total_repaid, total_due, {_PCT} AS pct_due FROM (
     SELECT c.country, l.country_code, sum(l.disbursed_amount) AS total_disbursed,

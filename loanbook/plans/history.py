@@ -207,7 +207,7 @@ def repeated_rows_by_batch(spark: SparkSession, source) -> DataFrame:
     return out.orderBy("batch_id")
 
 
-# Reference SQL (DuckDB) of the history jobs, over loan_snapshot and snapshot_batch.
+# Expected-result SQL (DuckDB) of the history jobs, over loan_snapshot and snapshot_batch.
 CURRENT_SNAPSHOT_ROWS_SQL = CURRENT_ROWS_SQL + "SELECT * FROM cur"
 MONTHLY_FLOWS_BY_COUNTRY_SQL = CURRENT_ROWS_SQL + """,
 f AS (

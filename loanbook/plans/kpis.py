@@ -191,7 +191,7 @@ def kpi_history(spark: SparkSession, source) -> DataFrame:
                        by=["end_of_period"])
 
 
-# Reference SQL (DuckDB) of the one-row figures, over loan_snapshot and snapshot_batch.
+# Expected-result SQL (DuckDB) of the one-row figures, over loan_snapshot and snapshot_batch.
 LATEST_PERIOD_SQL = CURRENT_ROWS_SQL + "SELECT max(end_of_period) AS latest_eop FROM cur"
 APPROVAL_YEAR_COUNT_SQL = CURRENT_ROWS_SQL + (
     "SELECT count(DISTINCT year(board_approval_date)) AS n_years FROM latest")

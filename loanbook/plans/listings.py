@@ -81,7 +81,7 @@ def loans_dropped_from_latest(spark: SparkSession, source, as_of=None) -> DataFr
     return out.orderBy("loan_number")
 
 
-# Reference SQL (DuckDB) of the listings, over loan_snapshot and snapshot_batch.
+# Expected-result SQL (DuckDB) of the listings, over loan_snapshot and snapshot_batch.
 RECENT_APPROVALS_SQL = CURRENT_ROWS_SQL + DIMENSIONS_SQL + """
 SELECT l.loan_number, l.country_code, l.loan_status, l.loan_type, p.project_name,
        l.original_principal_amount, l.interest_rate, l.board_approval_date,

@@ -55,7 +55,7 @@ def countries_per_year(spark: SparkSession, source, as_of=None,
     return sort_ascending(out, "year_approval")
 
 
-# Reference SQL (DuckDB) of the yearly trends, over loan_snapshot and snapshot_batch.
+# Expected-result SQL (DuckDB) of the yearly trends, over loan_snapshot and snapshot_batch.
 _PER_YEAR_SQL = CURRENT_ROWS_SQL + """,
 per_year AS (
     SELECT CAST(year(board_approval_date) AS INTEGER) AS year_approval, count(*) AS total_loans

@@ -175,12 +175,12 @@ def load_snapshot(spark: SparkSession, root: str, batch: DataFrame) -> dict[str,
         F.count(F.lit(1)).alias("n"), F.max(missing).alias("missing"), F.max(F.coalesce(too_long, F.lit(False)))
         .alias("too_long"))
     stored = wh["loans"].select(*S.SNAPSHOT_KEY).distinct().withColumn("stored", F.lit(True))
-    verdict = per_key.join(stored, S.SNAPSHOT_KEY, "left").agg(
+    checked = per_key.join(stored, S.SNAPSHOT_KEY, "left").agg(
         F.max(F.col("n") > 1).alias("repeated"), F.max(F.coalesce("stored", F.lit(False))).alias("existing"),
         F.max("missing").alias("missing"), F.max("too_long").alias("too_long")).first()
     problems = [text for text, hit in [
-        ("key repeated in the batch", verdict.repeated), ("key already loaded", verdict.existing),
-        ("NULL in a required column", verdict.missing), ("text over its width", verdict.too_long)] if hit]
+        ("key repeated in the batch", checked.repeated), ("key already loaded", checked.existing),
+        ("NULL in a required column", checked.missing), ("text over its width", checked.too_long)] if hit]
     if problems:
         raise LoadRejected("batch rejected: " + ", ".join(problems))
 
@@ -223,7 +223,7 @@ def load_warehouse(spark: SparkSession, source, out: str | None = None) -> DataF
     return spark.createDataFrame(outcomes, "file_id long, status string, rows long")
 
 
-# Reference SQL (DuckDB) of the warehouse tables, over loan_snapshot and snapshot_batch.
+# Expected-result SQL (DuckDB) of the warehouse tables, over loan_snapshot and snapshot_batch.
 BUILD_LOANS_TABLE_SQL = CURRENT_ROWS_SQL + f"SELECT {', '.join(S.LOANS_COLUMNS)} FROM cur"
 BUILD_MONEY_TABLE_SQL = CURRENT_ROWS_SQL + f"SELECT {', '.join(S.MONEY_COLUMNS)} FROM cur"
 BUILD_DATES_TABLE_SQL = CURRENT_ROWS_SQL + f"SELECT {', '.join(S.DATES_COLUMNS)} FROM cur"
