@@ -53,9 +53,19 @@ def current_rows(book: LoanBook, period_filter: Column | None = None) -> DataFra
     snapshot = book.snapshot
     if period_filter is not None:
         snapshot = snapshot.where(period_filter)
+    if book.resolved:
+        return snapshot.select(*S.SNAPSHOT_COLUMNS, "batch_id")
     return resolve(snapshot, book.batches)
 
 
+def loaded_rows(book: LoanBook) -> DataFrame:
+    """Snapshot rows of finished batches. A key has a current row exactly when one of
+    its rows is here, so key-existence questions need no resolution."""
+    if book.resolved:
+        return book.snapshot
+    return book.snapshot.join(finished_batches(book.batches).select("batch_id"), "batch_id", "left_semi")
+
+
 def _as_date(value) -> dt.date | None:
     if value is None or isinstance(value, dt.date):
         return value
@@ -70,8 +80,7 @@ def latest_period(book: LoanBook, as_of=None) -> dt.date | None:
     map-side; it is returned to the driver as a scalar so later filters on it
     become literals that reach the Parquet scan.
     """
-    rows = book.snapshot.select("end_of_period", "batch_id").join(
-        finished_batches(book.batches).select("batch_id"), "batch_id", "left_semi")
+    rows = loaded_rows(book).select("end_of_period")
     as_of = _as_date(as_of)
     if as_of is not None:
         rows = rows.where(F.col("end_of_period") <= F.lit(as_of))
@@ -101,9 +110,7 @@ def previous_period(book: LoanBook, period: dt.date | None) -> dt.date | None:
     """The greatest end_of_period of current rows below ``period``."""
     if period is None:
         return None
-    rows = book.snapshot.select("end_of_period", "batch_id").where(
-        F.col("end_of_period") < F.lit(period)).join(
-        finished_batches(book.batches).select("batch_id"), "batch_id", "left_semi")
+    rows = loaded_rows(book).select("end_of_period").where(F.col("end_of_period") < F.lit(period))
     return rows.agg(F.max("end_of_period")).first()[0]
 
 
@@ -120,12 +127,14 @@ def latest_approval_year(book: LoanBook, period: dt.date | None) -> int | None:
     if period is None:
         return None
     history = book.snapshot.where(period_at_most(period))
-    finished = history.join(finished_batches(book.batches).select("batch_id"), "batch_id", "left_semi")
+    finished = loaded_rows(book).where(period_at_most(period))
     upper = finished.agg(F.max(F.year("board_approval_date"))).first()[0]
     if upper is None:
         return None
     in_year = F.col("board_approval_date").between(F.lit(dt.date(upper, 1, 1)), F.lit(dt.date(upper, 12, 31)))
     keys = finished.where(in_year).select(*S.SNAPSHOT_KEY).distinct()
+    if book.resolved:
+        return upper
     winners = resolve(history.join(keys, S.SNAPSHOT_KEY, "left_semi"), book.batches)
     if winners.where(in_year).limit(1).count() > 0:
         return upper

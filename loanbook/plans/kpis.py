@@ -83,8 +83,7 @@ def latest_measures(book: LoanBook, measures: Sequence[str], as_of=None,
 def latest_period(spark: SparkSession, source, as_of=None) -> DataFrame:
     """latest_eop: the latest snapshot period loaded (NULL when nothing is loaded)."""
     book = open_book(spark, source)
-    rows = book.snapshot.select("end_of_period", "batch_id").join(
-        C.finished_batches(book.batches).select("batch_id"), "batch_id", "left_semi")
+    rows = C.loaded_rows(book).select("end_of_period")
     if as_of is not None:
         rows = rows.where(F.col("end_of_period") <= F.lit(C._as_date(as_of)))
     return rows.agg(F.max("end_of_period").alias("latest_eop"))

@@ -73,9 +73,7 @@ def loans_dropped_from_latest(spark: SparkSession, source, as_of=None) -> DataFr
     earlier = C.current_rows(book, C.period_equals(before))
     # A loan has a current row at E exactly when one of its rows at E is in a
     # finished batch, so the loan numbers at E need no resolution.
-    at_latest = (book.snapshot.where(C.period_equals(period)).select("loan_number", "batch_id")
-                 .join(C.finished_batches(book.batches).select("batch_id"), "batch_id", "left_semi")
-                 .select("loan_number"))
+    at_latest = C.loaded_rows(book).where(C.period_equals(period)).select("loan_number")
     out = earlier.join(at_latest, "loan_number", "left_anti").select(
         "loan_number", "loan_status", "country_code", "borrowers_obligation")
     return out.orderBy("loan_number")

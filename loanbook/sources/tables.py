@@ -36,14 +36,19 @@ class LoanBook:
     """The four input tables, read on first use from a folder or given as DataFrames.
 
     ``snapshot`` is the appended history (33 columns and ``batch_id``), ``batches``
-    the load batches, ``files`` and ``lines`` the landed raw extracts.
+    the load batches, ``files`` and ``lines`` the landed raw extracts. With
+    ``resolved=True`` the snapshot is already one current row per key (for example
+    the table written by ``current_snapshot_rows``), so jobs skip the resolution
+    and the batch table is not needed.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, *,
                  snapshot: DataFrame | None = None, batches: DataFrame | None = None,
-                 files: DataFrame | None = None, lines: DataFrame | None = None):
+                 files: DataFrame | None = None, lines: DataFrame | None = None,
+                 resolved: bool = False):
         self.spark = spark
         self.root = root
+        self.resolved = resolved
         self._tables = {
             "loan_snapshot": snapshot,
             "snapshot_batch": batches,
