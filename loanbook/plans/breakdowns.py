@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook import schema as S
-from loanbook.functions.scalars import bucket_values, text_key
+from loanbook.functions.scalars import bucket_values
 from loanbook.operators import current as C
 from loanbook.operators.aggregates import share_of_total
 from loanbook.operators.current import CURRENT_ROWS_SQL, sql_exact_ratio

@@ -10,7 +10,7 @@ split across tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -70,17 +70,19 @@ def replace_staging(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(S.SNAPSHOT_SCHEMA).parquet(path)
 
 
-def shape_audit(before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataFrame, callable]:
+def shape_audit(raw: DataFrame, clean: Callable[[DataFrame], DataFrame]
+                ) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
     """Row and column counts before and after cleaning, observed while the data flows
-    rather than by extra scans. Returns both frames with observers attached and a
-    function that, after both have run, gives ``{'rows_in', 'columns_in', 'rows_out',
-    'columns_out'}``."""
+    rather than by extra scans. Returns the cleaned frame (with both observers in its
+    plan) and a function that, once that frame has run, gives ``rows_in``,
+    ``columns_in``, ``rows_out`` and ``columns_out``."""
     seen_in, seen_out = Observation("rows_in"), Observation("rows_out")
-    before = before.observe(seen_in, F.count(F.lit(1)).alias("rows"))
-    after = after.observe(seen_out, F.count(F.lit(1)).alias("rows"))
+    observed_raw = raw.observe(seen_in, F.count(F.lit(1)).alias("rows"))
+    cleaned = clean(observed_raw)
+    cleaned = cleaned.observe(seen_out, F.count(F.lit(1)).alias("rows"))
 
     def result() -> dict[str, int]:
-        return {"rows_in": seen_in.get["rows"], "columns_in": len(before.columns),
-                "rows_out": seen_out.get["rows"], "columns_out": len(after.columns)}
+        return {"rows_in": seen_in.get["rows"], "columns_in": len(raw.columns),
+                "rows_out": seen_out.get["rows"], "columns_out": len(cleaned.columns)}
 
-    return before, after, result
+    return cleaned, result
