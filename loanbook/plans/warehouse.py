@@ -209,7 +209,10 @@ def load_warehouse(spark: SparkSession, source, out: str | None = None) -> DataF
 
     book = open_book(spark, source)
     path = out or output_dir(spark, "load_warehouse")
-    create_warehouse(spark, f"{path}/warehouse", C.current_rows(book))
+    # Resolve the history once into a written table; the six tables are split from it.
+    write_partitioned_by_period(C.current_rows(book), f"{path}/current")
+    current = read_partitioned_by_period(spark, f"{path}/current", S.HISTORY_SCHEMA)
+    create_warehouse(spark, f"{path}/warehouse", current)
     staged = ingest_extracts(spark, book, f"{path}/staging")
     files = book.files.select("file_id", "landed_at").orderBy("landed_at", "file_id").collect()
     outcomes = []
