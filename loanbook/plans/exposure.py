@@ -10,7 +10,7 @@ with a zero sum replaced by 1, rounded half up to 4 places.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -171,3 +171,41 @@ EXPOSURE_BY_REGION_SQL = CURRENT_ROWS_SQL + DIMENSIONS_SQL + _REGION_SQL.format(
 EXPOSURE_BY_REGION_HISTORY_SQL = CURRENT_ROWS_SQL + DIMENSIONS_SQL + _REGION_SQL.format(
     rows="cur", by="end_of_period,", by_s="sums.end_of_period,",
     join_on="sums.end_of_period = labels.end_of_period AND", pct=_PCT)
+
+
+def concentration_by_country(spark: SparkSession, source, as_of=None,
+                             filters: PortfolioFilters | None = None) -> DataFrame:
+    """Single-country concentration of the latest snapshot: per borrower country its
+    disbursed balance, its share of the total disbursed balance and the cumulative
+    share in descending order of balance (ties by code), half up to 4 places.
+
+    The rows are summed per code first, so the ranking window runs over one row
+    per country."""
+    rows, _ = C.latest_rows(open_book(spark, source), as_of)
+    per_code = (apply_filters(rows, filters).where(F.col("country_code").isNotNull())
+                .groupBy("country_code").agg(F.sum("disbursed_amount").alias("total_disbursed")))
+    ordered = Window.orderBy(F.col("total_disbursed").desc_nulls_last(), F.col("country_code"))
+    everything = Window.partitionBy()
+    out = (per_code
+           .withColumn("_total", F.sum("total_disbursed").over(everything))
+           .withColumn("_running", F.sum("total_disbursed").over(
+               ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+           .withColumn("rank", F.row_number().over(ordered))
+           .select("rank", "country_code", "total_disbursed",
+                   ratio_of_sums("total_disbursed", "_total", 4).alias("share"),
+                   ratio_of_sums("_running", "_total", 4).alias("cumulative_share")))
+    return out.orderBy("rank")
+
+
+CONCENTRATION_BY_COUNTRY_SQL = CURRENT_ROWS_SQL + """,
+per_code AS (SELECT country_code, sum(disbursed_amount) AS total_disbursed FROM latest
+             WHERE country_code IS NOT NULL GROUP BY 1),
+ranked AS (SELECT *, row_number() OVER (ORDER BY total_disbursed DESC NULLS LAST, country_code) AS rank,
+                  sum(total_disbursed) OVER (ORDER BY total_disbursed DESC NULLS LAST, country_code
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running,
+                  sum(total_disbursed) OVER () AS total
+           FROM per_code)
+SELECT rank, country_code, total_disbursed, """ + sql_exact_ratio("total_disbursed", "total", 4) + """ AS share,
+       """ + sql_exact_ratio("running", "total", 4) + """ AS cumulative_share
+FROM ranked
+"""
