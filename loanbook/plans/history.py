@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanbook import schema as S
-from loanbook.functions.scalars import text_key
+from loanbook.functions.scalars import exact_ratio, text_key, year_of
 from loanbook.operators import current as C
-from loanbook.operators.current import CURRENT_ROWS_SQL
+from loanbook.operators.current import CURRENT_ROWS_SQL, sql_exact_ratio
 from loanbook.session import output_dir
 from loanbook.sources.tables import open_book
 
@@ -290,3 +290,26 @@ SELECT r.batch_id, r.rows, r.repeated,
            AS keys_elsewhere
 FROM r
 """
+
+
+def vintage_repayment_curve(spark: SparkSession, source) -> DataFrame:
+    """Repayment speed by vintage: per period and year of board approval, the loans,
+    the disbursed and repaid-to-bank balances and the repaid share of the disbursed
+    balance (half up to 4 places; NULL when nothing is disbursed). One aggregate over
+    the current rows of every period."""
+    rows = C.current_rows(open_book(spark, source))
+    out = rows.groupBy("end_of_period", year_of("board_approval_date").alias("year_approval")).agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.sum("disbursed_amount").alias("total_disbursed"),
+        F.sum("repaid_to_bank").alias("total_repaid"))
+    out = out.withColumn("repaid_share", exact_ratio("total_repaid", "total_disbursed", 4))
+    return out.orderBy("end_of_period", F.col("year_approval").asc_nulls_first())
+
+
+VINTAGE_REPAYMENT_CURVE_SQL = CURRENT_ROWS_SQL + """,
+v AS (SELECT end_of_period, CAST(year(board_approval_date) AS INTEGER) AS year_approval, count(*) AS loans,
+             sum(disbursed_amount) AS total_disbursed, sum(repaid_to_bank) AS total_repaid
+      FROM cur GROUP BY 1, 2)
+SELECT end_of_period, year_approval, loans, total_disbursed, total_repaid, """ + sql_exact_ratio(
+    "total_repaid", "total_disbursed", 4) + """ AS repaid_share FROM v
+"""
