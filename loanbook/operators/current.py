@@ -77,7 +77,7 @@ def latest_period(book: LoanBook, as_of=None) -> dt.date | None:
 
     A key is current in some version exactly when one of its rows belongs to a
     finished batch, so E needs only the period and batch columns, aggregated
-    map-side; it is returned to the driver as a scalar so later filters on it
+    map-side; it is returned to the Spark driver as a scalar so later filters on it
     become literals that reach the Parquet scan.
     """
     rows = loaded_rows(book).select("end_of_period")
