@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,26 +30,23 @@ def build_session(master: str | None = None, app_name: str = "loanbook",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder for intermediate tables and checkpoints.
 
-    Jobs that must cut lineage or write an intermediate table put it here, so
-    that a lost executor never takes the only copy with it.
+    The cluster names it in `spark.checkpoint.dir`. A session that runs on this machine
+    alone may leave it unset: it then gets a temporary folder, made once. Any other
+    session must name one, since executors can't read each other's local folders.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job output")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a folder that all executors share")
+        value = tempfile.mkdtemp(prefix="loanbook-")
+        context.setCheckpointDir(value)
     return value.rstrip("/")
 
 
 def output_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of a writing job.
-
-    It lies under the cluster's checkpoint folder when one is named, else under the
-    session's warehouse folder, where Spark keeps written tables.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/loanbook-output/{job}/{uuid.uuid4().hex}"
+    """A new folder in the shared folder for one run of a writing job."""
+    return f"{checkpoint_dir(spark)}/loanbook-output/{job}/{uuid.uuid4().hex}"
