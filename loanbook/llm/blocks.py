@@ -142,3 +142,16 @@ def sliding_min(keys: np.ndarray, width: int) -> np.ndarray:
 
 def signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
+
+
+#: Folds ASCII letters to lower case and turns the given punctuation into spaces.
+def folding(punctuation: str) -> np.ndarray:
+    table = np.arange(256, dtype=np.uint8)
+    table[65:91] += 32
+    table[[ord(c) for c in punctuation]] = 0x20
+    return table
+
+
+def characters_before(block: Block) -> np.ndarray:
+    """For every byte position of a block, the code points that start before it."""
+    return np.concatenate([[0], np.cumsum((block.data & 0xC0) != 0x80)])
