@@ -8,9 +8,10 @@ two documents draw the same one with the probability of their weighted Jaccard
 similarity. Draws are grouped into bands, documents that agree in a band are candidates,
 and a candidate counts only after its exact weighted Jaccard similarity is known.
 
-Identical texts are folded first. In each band, texts are compared with leaders (the
-least and the greatest id) and not with each other, so a group of n near copies costs
-about n comparisons. Texts unlike their leaders are compared again among themselves.
+Identical texts are folded first. Texts that agree in a band are compared with the one of
+the least id and not with each other, so a group of n near copies costs about n
+comparisons. A band can also throw together texts that merely share a frequent passage;
+pairs of bands, which tell such texts apart, therefore form groups of their own.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm.blocks import (
@@ -137,6 +138,12 @@ def _signatures(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, digest binary, bands array<long>")
 
 
+def _band_keys(bands: str) -> Column:
+    """The bands, and each band joined with the next one."""
+    wide = F.transform(bands, lambda band, i: F.xxhash64(band, F.element_at(bands, (i + 1) % BANDS + 1)))
+    return F.concat(bands, wide)
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFrame:
     """The pairs (a, b) whose texts have a weighted Jaccard similarity of SIMILARITY."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,34 +175,17 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     signatures = scratch.write(_signatures(docs, rarity), "signatures")
     copies = scratch.write(signatures.groupBy("digest").agg(
         F.min("doc_id").alias("text_id"), F.min_by("bands", "doc_id").alias("bands")), "texts")
-    banded = copies.select("text_id", F.explode("bands").alias("band"))
-    texts, links, rounds = None, None, 0
-    while True:
-        leaders = banded.groupBy("band").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high"))
-        together = scratch.write(banded.join(leaders.where("low < high"), "band"), f"together-{rounds}")
-        pairs = (together.select(F.col("text_id").alias("a"), F.explode(F.array("low", "high")).alias("b"))
-                 .where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-        if together.isEmpty():
-            break
-        if texts is None:
-            members = together.select(F.col("text_id").alias("doc_id")).distinct()
-            texts = scratch.write(docs.select("doc_id", "text").join(members, "doc_id"), "compared")
-        found = scratch.write(_verified(pairs, texts, rarity), f"links-{rounds}")
-        links = found if links is None else links.union(found)
-        known = found.select(F.greatest("a", "b").alias("x"), F.least("a", "b").alias("y"))
-        banded = together.where("text_id not in (low, high)")
-        for leader in ("low", "high"):
-            banded = banded.join(known, (F.greatest("text_id", leader) == known.x)
-                                 & (F.least("text_id", leader) == known.y), "left_anti")
-        banded = banded.select("text_id", "band")
-        rounds += 1
+    banded = copies.select("text_id", F.explode(_band_keys("bands")).alias("band"))
+    leaders = banded.groupBy("band").agg(F.min("text_id").alias("leader"), F.max("text_id").alias("last")).where("leader < last")
+    pairs = scratch.write(banded.join(leaders, "band").where("text_id != leader").select(
+        F.col("text_id").alias("a"), F.col("leader").alias("b")).distinct(), "pairs")
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = scratch.write(docs.select("doc_id", "text").join(compared, "doc_id"), "compared")
+    links = scratch.write(_verified(pairs, texts, rarity), "links")
+    groups = connected_components(links, scratch)
     members = signatures.select("doc_id", "digest").join(copies.select("digest", "text_id"), "digest")
-    if links is not None:
-        groups = connected_components(links, scratch)
-        members = members.join(groups, members.text_id == groups.id, "left").select(
-            "doc_id", "text_id", F.coalesce("component", "text_id").alias("group_id"))
-    else:
-        members = members.select("doc_id", "text_id", F.col("text_id").alias("group_id"))
+    members = members.join(groups, members.text_id == groups.id, "left").select(
+        "doc_id", "text_id", F.coalesce("component", "text_id").alias("group_id"))
     own = docs.select("doc_id").join(members, "doc_id", "left")
     return own.select("doc_id", F.coalesce("text_id", "doc_id").alias("text_id"),
                       F.coalesce("group_id", "doc_id").alias("group_id"))
