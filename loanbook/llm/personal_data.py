@@ -178,13 +178,13 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
 
     length = F.length("text").cast("long")
     redacted = F.aggregate("found_spans", start, add, lambda s: F.concat(s["out"], cut(s["at"], F.greatest(length, s["at"]))))
-    text = F.when(F.size("found_spans") > 0, redacted).otherwise(F.col("text"))
     joined = docs.join(spans.where(F.size("found_spans") > 0), docs["doc_id"] == spans["found_in"], "left")
-    columns = {"text": text.alias("text")}
+    redacted = joined.withColumn("redacted_text", F.when(F.size("found_spans") > 0, redacted))
+    columns = {"text": F.coalesce("redacted_text", "text").alias("text")}
     if "n_chars" in docs.columns:
-        columns["n_chars"] = F.when(F.size("found_spans") > 0, F.length(text)).otherwise(F.col("n_chars")).cast(
+        columns["n_chars"] = F.coalesce(F.length("redacted_text"), "n_chars").cast(
             docs.schema["n_chars"].dataType).alias("n_chars")
-    return joined.select(*(columns.get(c, docs[c]) for c in docs.columns))
+    return redacted.select(*(columns.get(c, F.col(c)) for c in docs.columns))
 
 
 def documents_personal_data(spark: SparkSession, folder: str) -> DataFrame:
