@@ -22,7 +22,7 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
         keys = (keys << np.uint64(9)) | padded[k:k + n]
     length = 7
     while True:
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         ranked = keys[order]
         ranks = np.empty(n, np.uint64)
         ranks[order] = np.concatenate([[0], np.cumsum(ranked[1:] != ranked[:-1])]).astype(np.uint64) + np.uint64(1)
@@ -69,10 +69,17 @@ class RunIndex:
 
     def _common(self, a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
         """Length of the common prefix of the suffixes at a and b, up to most."""
-        steps = np.arange(most)
-        last = len(self.symbols) - 1
-        differ = (self.symbols[np.minimum(a[:, None] + steps, last)] != self.symbols[np.minimum(b[:, None] + steps, last)])
-        return np.where(differ.any(1), differ.argmax(1), most)
+        common = np.zeros(len(a), np.int64)
+        last, going, width = len(self.symbols) - 1, np.arange(len(a)), 8
+        while len(going):
+            # Most suffixes differ soon, so few are read far.
+            steps = common[going, None] + np.arange(width)
+            differ = (self.symbols[np.minimum(a[going, None] + steps, last)]
+                      != self.symbols[np.minimum(b[going, None] + steps, last)]) | (steps >= most)
+            ends = differ.any(1)
+            common[going] += np.where(ends, differ.argmax(1), width)
+            going, width = going[~ends], width * 4
+        return common
 
     def long_matches(self, texts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """(text, position) wherever `length` bytes of the given texts occur elsewhere in the index.
