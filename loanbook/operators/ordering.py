@@ -1,4 +1,4 @@
-"""Sorts, the optional row cap of an API extract, and appends."""
+"""Sorts and appends."""
 
 from __future__ import annotations
 
@@ -23,14 +23,6 @@ def sort_multi_key(df: DataFrame, columns: Sequence[str], descending: bool) -> D
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in columns])
 
 
-def limit_rows(df: DataFrame, n: int | None, order: Sequence[str]) -> DataFrame:
-    """The page cap of an API request: the first n rows in ``order``. Off (None) by
-    default, because a silent cap loses loans."""
-    if n is None:
-        return df
-    return df.orderBy(*order).limit(n)
-
-
 def append_rows(existing: DataFrame, new: DataFrame) -> DataFrame:
     """Union-all by column name."""
     return existing.unionByName(new)

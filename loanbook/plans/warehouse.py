@@ -2,10 +2,11 @@
 and two insert-only dimensions, plus loading a new batch and re-keying projects.
 
 Layout under a warehouse root: ``money``, ``dates``, ``thirdparty`` and ``loans``
-are Parquet partitioned by end_of_period; each dimension is written to a new
-numbered version folder (``projects/v=N``), never over the folder being read.
-``loans`` refers to everything else, so a load writes it last; queries take
-their latest period from it, so a half-finished load stays invisible.
+are Parquet partitioned by load and end_of_period; each dimension is written to a
+new numbered version folder (``projects/v=N``), never over the folder being read.
+``loans`` refers to everything else, so a load writes it last, and readers see only
+loads that ``loans`` holds: a load that stopped midway stays invisible. Running it
+again under the same load id replaces what it left behind.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from loanbook.plans.history import read_partitioned_by_period, write_partitioned
 from loanbook.session import output_dir
 from loanbook.sources.tables import open_book
 
+#: The load that a new warehouse is created with.
+INITIAL_LOAD = "initial"
+
 DIMENSION_SCHEMAS = {"projects": S.PROJECTS_SCHEMA, "countries": S.COUNTRIES_SCHEMA}
 
 
@@ -76,8 +80,13 @@ def insert_countries(existing: DataFrame | None, new: DataFrame) -> DataFrame:
     return kept.unionByName(added)
 
 
+def _write_rows(df: DataFrame, path: str) -> None:
+    """Writes in parallel; the hint lets adaptive execution merge small files."""
+    df.hint("rebalance").write.mode("overwrite").parquet(path)
+
+
 def _write_dimension(spark: SparkSession, df: DataFrame, path: str, name: str) -> DataFrame:
-    df.coalesce(1).write.mode("overwrite").parquet(path)
+    _write_rows(df, path)
     return spark.read.schema(DIMENSION_SCHEMAS[name]).parquet(path)
 
 
@@ -122,7 +131,7 @@ def cascade_project_key(spark: SparkSession, source, mapping: DataFrame | None =
     rows = C.current_rows(open_book(spark, source))
     if mapping is None:
         mapping = canonical_project_ids(rows)
-    return cascade_key_update(rows, mapping).orderBy(*S.SNAPSHOT_KEY)
+    return cascade_key_update(rows, mapping)
 
 
 class LoadRejected(ValueError):
@@ -133,10 +142,23 @@ def _dimension_path(root: str, name: str, version: int) -> str:
     return f"{root}/{name}/v={version}"
 
 
+def _fact_path(root: str, name: str, load_id: str) -> str:
+    return f"{root}/{name}/load_id={load_id}"
+
+
+def _loaded_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A fact table with the load_id of each row, finished or not."""
+    schema = S.struct_of(S.FACT_TABLES[name]).add("load_id", "string")
+    return read_partitioned_by_period(spark, f"{root}/{name}", schema)
+
+
 def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The six tables of a warehouse root, dimensions at their newest version."""
-    tables = {name: read_partitioned_by_period(spark, f"{root}/{name}", S.struct_of(cols))
-              for name, cols in S.FACT_TABLES.items()}
+    """The six tables of a warehouse root: rows of finished loads, and dimensions at
+    their newest version."""
+    finished = _loaded_rows(spark, root, "loans").select("load_id").distinct()
+    tables = {name: _loaded_rows(spark, root, name).join(finished, "load_id", "left_semi").drop("load_id")
+              for name in S.FACT_TABLES if name != "loans"}
+    tables["loans"] = _loaded_rows(spark, root, "loans").drop("load_id")
     for name, schema in DIMENSION_SCHEMAS.items():
         versions = spark.read.parquet(f"{root}/{name}")
         newest = versions.agg(F.max("v")).first()[0]
@@ -149,20 +171,21 @@ def create_warehouse(spark: SparkSession, root: str, rows: DataFrame) -> None:
     """Writes a warehouse from resolved snapshot rows (one per key): the four
     snapshot tables, then the dimensions at version 0."""
     for name, cols in S.FACT_TABLES.items():
-        write_partitioned_by_period(rows.select(*cols), f"{root}/{name}")
-    project_names(rows).coalesce(1).write.mode("overwrite").parquet(_dimension_path(root, "projects", 0))
-    country_attributes(rows).coalesce(1).write.mode("overwrite").parquet(_dimension_path(root, "countries", 0))
+        write_partitioned_by_period(rows.select(*cols), _fact_path(root, name, INITIAL_LOAD))
+    _write_rows(project_names(rows), _dimension_path(root, "projects", 0))
+    _write_rows(country_attributes(rows), _dimension_path(root, "countries", 0))
 
 
-def load_snapshot(spark: SparkSession, root: str, batch: DataFrame) -> dict[str, int]:
+def load_snapshot(spark: SparkSession, root: str, batch: DataFrame, load_id: str) -> dict[str, int]:
     """Loads one batch of staged snapshot rows (the 33 columns) into the warehouse.
 
     The whole batch is validated first: no key twice in the batch or already in
     ``loans``, no NULL in a required column, every code within its width. A
     violation raises ``LoadRejected`` and writes nothing. Then the three fact
-    tables are appended, new projects and countries are inserted into new
-    dimension versions with guarantors flagged, and ``loans`` is appended last.
-    Returns the number of rows appended per fact table.
+    tables are written, new projects and countries are inserted into new
+    dimension versions with guarantors flagged, and ``loans`` is written last.
+    ``load_id`` names the load: after a stop, run the same batch under the same id
+    again. Returns the number of rows of the batch.
     """
     wh = read_warehouse(spark, root)
     batch = batch.select(*S.SNAPSHOT_COLUMNS)
@@ -174,7 +197,9 @@ def load_snapshot(spark: SparkSession, root: str, batch: DataFrame) -> dict[str,
     per_key = batch.groupBy(*S.SNAPSHOT_KEY).agg(
         F.count(F.lit(1)).alias("n"), F.max(missing).alias("missing"), F.max(F.coalesce(too_long, F.lit(False)))
         .alias("too_long"))
-    stored = wh["loans"].select(*S.SNAPSHOT_KEY).distinct().withColumn("stored", F.lit(True))
+    periods = batch.select("end_of_period").distinct()
+    others = _loaded_rows(spark, root, "loans").where(F.col("load_id") != load_id)
+    stored = others.join(periods, "end_of_period", "left_semi").select(*S.SNAPSHOT_KEY).distinct().withColumn("stored", F.lit(True))
     checked = per_key.join(stored, S.SNAPSHOT_KEY, "left").agg(
         F.max(F.col("n") > 1).alias("repeated"), F.max(F.coalesce("stored", F.lit(False))).alias("existing"),
         F.max("missing").alias("missing"), F.max("too_long").alias("too_long")).first()
@@ -191,14 +216,12 @@ def load_snapshot(spark: SparkSession, root: str, batch: DataFrame) -> dict[str,
     if orphans:
         raise LoadRejected("batch rejected: a loan refers to a missing dimension row")
 
-    counts = {}
     for name in ["money", "dates", "thirdparty"]:
-        write_partitioned_by_period(batch.select(*S.FACT_TABLES[name]), f"{root}/{name}", mode="append")
-    projects.coalesce(1).write.parquet(_dimension_path(root, "projects", wh["_projects_version"] + 1))
-    countries.coalesce(1).write.parquet(_dimension_path(root, "countries", wh["_countries_version"] + 1))
-    write_partitioned_by_period(batch.select(*S.LOANS_COLUMNS), f"{root}/loans", mode="append")
-    counts["rows"] = batch.count()
-    return counts
+        write_partitioned_by_period(batch.select(*S.FACT_TABLES[name]), _fact_path(root, name, load_id))
+    _write_rows(projects, _dimension_path(root, "projects", wh["_projects_version"] + 1))
+    _write_rows(countries, _dimension_path(root, "countries", wh["_countries_version"] + 1))
+    write_partitioned_by_period(batch.select(*S.LOANS_COLUMNS), _fact_path(root, "loans", load_id))
+    return {"rows": batch.count()}
 
 
 def load_warehouse(spark: SparkSession, source, out: str | None = None) -> DataFrame:
@@ -219,7 +242,7 @@ def load_warehouse(spark: SparkSession, source, out: str | None = None) -> DataF
     for f in files:
         rows = staged.where(F.col("file_id") == f.file_id)
         try:
-            n = load_snapshot(spark, f"{path}/warehouse", rows)["rows"]
+            n = load_snapshot(spark, f"{path}/warehouse", rows, f"file-{f.file_id}")["rows"]
             outcomes.append((f.file_id, "loaded", n))
         except LoadRejected as exc:
             outcomes.append((f.file_id, str(exc), 0))

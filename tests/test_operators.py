@@ -1,4 +1,4 @@
-"""Small operators on made-up rows: keyed distinct, row cap, text filters, windows."""
+"""Small operators on made-up rows: keyed distinct, text filters, windows."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from loanbook.operators.aggregates import distinct_by_key, share_of_total
 from loanbook.operators.filters import filter_region, filter_status, months_window
-from loanbook.operators.ordering import limit_rows
 from loanbook.operators.windows import period_change, running_total
 
 
@@ -19,12 +18,6 @@ def test_distinct_by_key_is_stable(spark):
     assert got == {("P1", 1, "a"), ("P2", 3, None)}
 
 
-def test_row_cap_is_off_by_default(spark):
-    df = spark.range(10)
-    assert limit_rows(df, None, ["id"]).count() == 10
-    assert [r.id for r in limit_rows(df, 3, ["id"]).collect()] == [0, 1, 2]
-
-
 def test_text_filters_ignore_case_and_spaces(spark):
     df = spark.createDataFrame([("Western Coast ", "Repaying"), ("western coast", "repaying "), (None, None)],
                                "region string, loan_status string")

@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from loanbook import schema as S
+from loanbook.plans import warehouse
 from loanbook.plans.warehouse import LoadRejected, create_warehouse, load_snapshot, read_warehouse
 
 
@@ -31,23 +32,53 @@ def test_load_rules(spark, scratch_dir):
     create_warehouse(spark, root, staged(spark, [(may, "A1", "EC", "GB", "P1", "First name", "LAC")]))
     # The same key again is rejected and nothing changes.
     with pytest.raises(LoadRejected):
-        load_snapshot(spark, root, staged(spark, [(may, "A1", "EC", None, "P1", "First name", "LAC")]))
+        load_snapshot(spark, root, staged(spark, [(may, "A1", "EC", None, "P1", "First name", "LAC")]), "load-0")
     # A key twice in one batch is rejected.
     with pytest.raises(LoadRejected):
-        load_snapshot(spark, root, staged(spark, [(jun, "A2", "EC", None, "P1", "x", "LAC")] * 2))
+        load_snapshot(spark, root, staged(spark, [(jun, "A2", "EC", None, "P1", "x", "LAC")] * 2), "load-1")
     # A NULL required column is rejected.
     with pytest.raises(LoadRejected):
-        load_snapshot(spark, root, staged(spark, [(jun, "A2", None, None, "P1", "x", "LAC")]))
+        load_snapshot(spark, root, staged(spark, [(jun, "A2", None, None, "P1", "x", "LAC")]), "load-2")
     assert read_warehouse(spark, root)["loans"].count() == 1
     # A new period loads; a known project keeps its first name; GB, first seen as a
     # guarantor, keeps its NULL region when it borrows; the flag of EC is set.
     load_snapshot(spark, root, staged(spark, [(jun, "A1", "EC", "EC", "P1", "Renamed", "LAC"),
-                                              (jun, "A3", "GB", None, "P9", "New project", "EUR")]))
+                                              (jun, "A3", "GB", None, "P9", "New project", "EUR")]), "load-3")
     # An older period loads after a newer one.
-    load_snapshot(spark, root, staged(spark, [(apr, "A1", "EC", None, "P1", "Older", "LAC")]))
+    load_snapshot(spark, root, staged(spark, [(apr, "A1", "EC", None, "P1", "Older", "LAC")]), "load-4")
     wh = read_warehouse(spark, root)
     assert wh["loans"].count() == 4 and wh["money"].count() == 4
     projects = {r.project_id: r.project_name for r in wh["projects"].collect()}
     assert projects == {"P1": "First name", "P9": "New project"}
     countries = {r.country_code: (r.region, r.is_guarantor) for r in wh["countries"].collect()}
     assert countries == {"EC": ("LAC", True), "GB": (None, True)}
+
+
+@pytest.mark.parametrize("writes", range(6))
+def test_a_stopped_load_can_run_again(spark, scratch_dir, monkeypatch, writes):
+    """A load that stops after any of its six writes shows nothing; its rerun shows every row once."""
+    may, jun = dt.date(2024, 5, 31), dt.date(2024, 6, 30)
+    root = f"{scratch_dir}/wh"
+    create_warehouse(spark, root, staged(spark, [(may, "A1", "EC", None, "P1", "First", "LAC")]))
+    batch = staged(spark, [(jun, "A1", "EC", None, "P1", "First", "LAC"), (jun, "A2", "PE", None, "P2", "Second", "LAC")])
+    done = []
+
+    def stopping(write):
+        def run(*args, **kwargs):
+            if len(done) == writes:
+                raise InterruptedError
+            done.append(write)
+            return write(*args, **kwargs)
+        return run
+
+    with monkeypatch.context() as patched:
+        for name in ("write_partitioned_by_period", "_write_rows"):
+            patched.setattr(warehouse, name, stopping(getattr(warehouse, name)))
+        with pytest.raises(InterruptedError):
+            load_snapshot(spark, root, batch, "june")
+    facts = ["money", "dates", "thirdparty", "loans"]
+    assert [read_warehouse(spark, root)[t].count() for t in facts] == [1] * 4
+    load_snapshot(spark, root, batch, "june")
+    tables = read_warehouse(spark, root)
+    assert [tables[t].count() for t in facts] == [3] * 4
+    assert [tables[t].count() for t in ("projects", "countries")] == [2, 2]
