@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook import schema as S
+from loanbook.session import output_dir
 from loanbook.sources.tables import LoanBook
 
 _RANK = "_version_rank"
@@ -106,6 +107,40 @@ def latest_rows(book: LoanBook, as_of=None) -> tuple[DataFrame, dt.date | None]:
     return current_rows(book, period_equals(period)), period
 
 
+def _periods(rows: DataFrame) -> list[dt.date]:
+    """The different periods of some rows; a calendar has few."""
+    return [r[0] for r in rows.select("end_of_period").distinct().collect()]
+
+
+def rows_of_first_periods(book: LoanBook, period: dt.date | None, keys: Column,
+                          wanted: Column | None = None) -> DataFrame:
+    """Current rows up to ``period``, of only as many periods as it takes to hold the
+    earliest current row of every key in use at ``period``.
+
+    ``keys`` is an array of a row's keys; ``wanted`` narrows the rows at ``period`` whose
+    keys count. The earliest loaded period of each key comes from a plain minimum, so only
+    those few periods are resolved. A key whose earliest rows were all replaced by a later
+    load adds its other periods.
+    """
+    in_use = period_equals(period) if wanted is None else period_equals(period) & wanted
+    seen = loaded_rows(book).where(period_at_most(period)).select(
+        "end_of_period", F.coalesce(in_use, F.lit(False)).alias("in_use"), F.explode(keys).alias("key")).where("key is not null")
+    path = output_dir(book.spark, "first_periods")
+    seen.groupBy("key").agg(F.min("end_of_period").alias("end_of_period"), F.max("in_use").alias("in_use")) \
+        .where("in_use").select("key", "end_of_period").write.parquet(path)
+    first = book.spark.read.schema("key string, end_of_period date").parquet(path)
+    periods = _periods(first)
+    rows = current_rows(book, F.col("end_of_period").isin(periods))
+    if book.resolved:
+        return rows
+    kept = rows.select(F.explode(keys).alias("key"), "end_of_period").distinct()
+    replaced = first.join(kept, ["key", "end_of_period"], "left_anti").select("key")
+    if replaced.isEmpty():
+        return rows
+    others = _periods(seen.join(replaced, "key", "left_semi"))
+    return current_rows(book, F.col("end_of_period").isin(sorted({*periods, *others})))
+
+
 def previous_period(book: LoanBook, period: dt.date | None) -> dt.date | None:
     """The greatest end_of_period of current rows below ``period``."""
     if period is None:

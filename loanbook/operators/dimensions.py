@@ -7,9 +7,8 @@ country name and region) and as a guarantor (with the guarantor name and no
 region). Within a period the borrower role comes first; within the chosen
 rows a non-NULL value wins over NULL, then the smallest in code-point order.
 
-Each dimension is computed from the distinct (key, period, value) tuples of the
-current rows, which a hash aggregate collapses map-side, so the shuffle after
-it carries at most one row per key, period and spelling.
+Each dimension is one minimum per key, taken before and after the shuffle, so the
+shuffle carries at most one row per key and task.
 """
 
 from __future__ import annotations
@@ -17,6 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.operators.current import rows_of_first_periods
+from loanbook.sources.tables import LoanBook
+
 
 def country_appearances(current: DataFrame) -> DataFrame:
     """Distinct (code, end_of_period, role, name, region); role 0 borrower, 1 guarantor."""
@@ -57,17 +59,16 @@ def project_names(current: DataFrame) -> DataFrame:
     return seen.groupBy("project_id").agg(_earliest(["end_of_period"], "project_name").alias("project_name"))
 
 
-def commonest_label(df: DataFrame, key: str, spelling: Column, weight: Column | None = None,
-                    label: str = "label") -> DataFrame:
-    """Per ``key``, the most frequent spelling (weighted by ``weight``), ties to the smallest.
+def countries_in_use(book: LoanBook, period) -> DataFrame:
+    """country_code, country, region of at least the codes in use at ``period``, without
+    resolving the periods that can't name them."""
+    codes = F.array("country_code", "guarantor_country_code")
+    return country_attributes(rows_of_first_periods(book, period, codes)).drop("is_guarantor")
+
 
-    ``df`` should be pre-aggregated: one row per key and spelling is plenty.
-    """
-    weight = F.lit(1) if weight is None else weight
-    counted = (df.select(F.col(key), spelling.alias("_spelling"), weight.alias("_weight"))
-               .groupBy(key, "_spelling").agg(F.sum("_weight").alias("_n")))
-    return counted.groupBy(key).agg(
-        F.min(F.struct((-F.col("_n")).alias("n"), F.col("_spelling").alias("s")))["s"].alias(label))
+def projects_in_use(book: LoanBook, period, wanted: Column) -> DataFrame:
+    """project_id, project_name of at least the projects of the ``wanted`` loans at ``period``."""
+    return project_names(rows_of_first_periods(book, period, F.array("project_id"), wanted))
 
 
 # Expected-result SQL (DuckDB): CTEs continuing the current-rows CTEs with the

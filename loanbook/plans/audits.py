@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loanbook import schema as S
 from loanbook.operators import current as C
 from loanbook.operators.current import CURRENT_ROWS_SQL
-from loanbook.operators.dimensions import country_attributes, project_names
+from loanbook.operators.dimensions import project_names
 from loanbook.session import output_dir
 from loanbook.sources.tables import open_book
 
@@ -69,21 +69,30 @@ def foreign_key_violations(loans: DataFrame, money: DataFrame, dates: DataFrame,
                            projects: DataFrame, countries: DataFrame) -> DataFrame:
     """end_of_period, loan_number, violation: loans without a money, dates or
     third-party row for their key, or whose project, country or (non-NULL)
-    guarantor country is missing from the dimensions. Each rule is an anti join."""
+    guarantor country is missing from the dimensions.
+
+    The loans are joined to the ids that the dimensions lack, usually few or none, and
+    not to the dimensions, so a project or country with many loans costs no more."""
     key = S.SNAPSHOT_KEY
+
+    def without_row(table: DataFrame, violation: str) -> DataFrame:
+        return loans.join(table.select(*key), key, "left_anti").select(*key, F.lit(violation).alias("violation"))
+
+    def orphans(rows: DataFrame, column: str, known: DataFrame, violation: str) -> DataFrame:
+        missing = rows.select(F.col(column).alias("_id")).distinct().join(
+            known.toDF("_id"), "_id", "left_anti")
+        return rows.join(missing, F.col(column).eqNullSafe(F.col("_id")), "left_semi").select(
+            *key, F.lit(violation).alias("violation"))
+
+    codes = countries.select("country_code")
     checks = [
-        loans.join(money.select(*key), key, "left_anti").select(*key, F.lit("no money row").alias("violation")),
-        loans.join(dates.select(*key), key, "left_anti").select(*key, F.lit("no dates row").alias("violation")),
-        loans.join(thirdparty.select(*key), key, "left_anti").select(
-            *key, F.lit("no third-party row").alias("violation")),
-        loans.join(projects.select("project_id"), "project_id", "left_anti").select(
-            *key, F.lit("project not in projects").alias("violation")),
-        loans.join(countries.select("country_code"), "country_code", "left_anti").select(
-            *key, F.lit("country not in countries").alias("violation")),
-        loans.where(F.col("guarantor_country_code").isNotNull())
-        .join(countries.select(F.col("country_code").alias("guarantor_country_code")),
-              "guarantor_country_code", "left_anti")
-        .select(*key, F.lit("guarantor country not in countries").alias("violation")),
+        without_row(money, "no money row"),
+        without_row(dates, "no dates row"),
+        without_row(thirdparty, "no third-party row"),
+        orphans(loans, "project_id", projects.select("project_id"), "project not in projects"),
+        orphans(loans, "country_code", codes, "country not in countries"),
+        orphans(loans.where(F.col("guarantor_country_code").isNotNull()), "guarantor_country_code", codes,
+                "guarantor country not in countries"),
     ]
     out = checks[0]
     for more in checks[1:]:
@@ -91,21 +100,11 @@ def foreign_key_violations(loans: DataFrame, money: DataFrame, dates: DataFrame,
     return out
 
 
-def check_foreign_keys(spark: SparkSession, source) -> DataFrame:
-    """Foreign-key violations of the warehouse split of the current rows: the four
-    snapshot tables and the two dimensions built from the same rows."""
-    rows = C.current_rows(open_book(spark, source))
-    tables = {name: rows.select(*cols) for name, cols in S.FACT_TABLES.items()}
-    return foreign_key_violations(
-        tables["loans"], tables["money"], tables["dates"], tables["thirdparty"],
-        project_names(rows), country_attributes(rows)).orderBy(*S.SNAPSHOT_KEY, "violation")
-
-
 def restricted_deletes(rows: DataFrame, doomed: DataFrame) -> DataFrame:
     """project_id, loans: the projects of ``doomed`` (a project_id column) still
     referenced by current rows, with how many rows reference each."""
-    referenced = rows.join(doomed.select("project_id").distinct(), "project_id", "left_semi")
-    return referenced.groupBy("project_id").agg(F.count(F.lit(1)).alias("loans"))
+    referenced = rows.groupBy("project_id").agg(F.count(F.lit(1)).alias("loans"))
+    return referenced.join(doomed.select("project_id").distinct(), "project_id", "left_semi")
 
 
 def check_restricted_delete(spark: SparkSession, source, doomed: DataFrame | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from loanbook.functions.scalars import bucket_values
 from loanbook.operators import current as C
 from loanbook.operators.aggregates import share_of_total
 from loanbook.operators.current import CURRENT_ROWS_SQL, sql_exact_ratio
-from loanbook.operators.dimensions import DIMENSIONS_SQL, country_attributes
+from loanbook.operators.dimensions import DIMENSIONS_SQL, countries_in_use
 from loanbook.operators.filters import PortfolioFilters, apply_filters
 from loanbook.operators.ordering import sort_by_measure
 from loanbook.sources.tables import open_book
@@ -75,8 +75,7 @@ def loans_by_country(spark: SparkSession, source, as_of=None,
     rows, period = C.latest_rows(book, as_of)
     counts = (apply_filters(rows, filters).where(F.col("country_code").isNotNull())
               .groupBy("country_code").agg(F.count(F.lit(1)).alias("total_loans")))
-    names = countries if countries is not None else country_attributes(
-        C.current_rows(book, C.period_at_most(period)))
+    names = countries_in_use(book, period) if countries is None else countries
     out = counts.join(names.select("country_code", "country"), "country_code", "left")
     return sort_by_measure(out.select("country", "country_code", "total_loans"),
                            "total_loans", ["country_code"])

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from loanbook.operators import current as C
 from loanbook.operators.aggregates import ratio_of_sums
 from loanbook.operators.current import CURRENT_ROWS_SQL, sql_exact_ratio
-from loanbook.operators.dimensions import DIMENSIONS_SQL, country_attributes
+from loanbook.operators.dimensions import DIMENSIONS_SQL, countries_in_use, country_attributes
 from loanbook.operators.filters import PortfolioFilters, apply_filters
 from loanbook.operators.ordering import sort_by_measure
 from loanbook.sources.tables import open_book
@@ -51,11 +51,9 @@ def _resum(df: DataFrame, keys: list) -> DataFrame:
 
 def country_dimension(book, period, countries: DataFrame | None) -> DataFrame:
     """The country dimension as of ``period``: the one given (for example the
-    warehouse's, maintained insert-only by the loads), or derived from the current
-    rows of every period up to ``period``, which resolves the whole history."""
-    if countries is not None:
-        return countries
-    return country_attributes(C.current_rows(book, C.period_at_most(period)))
+    warehouse's, maintained insert-only by the loads), or derived from the periods in
+    which the codes in use first appear."""
+    return countries_in_use(book, period) if countries is None else countries
 
 
 def exposure_by_code(book, code_column: str, name: str, as_of=None,

@@ -173,7 +173,10 @@ def resume_interrupted_loads(spark: SparkSession, source) -> DataFrame:
     reload_rows = (book.snapshot.select(F.col("batch_id").alias("reload_batch"), "end_of_period",
                                         "loan_number")
                    .join(finished, "reload_batch")
-                   .join(F.broadcast(stopped.select("batch_period").distinct()), "batch_period", "left_semi"))
+                   .join(F.broadcast(stopped.select("batch_period").distinct()), "batch_period", "left_semi")
+                   # The last reload of a key decides; its other copies needn't be joined.
+                   .groupBy("batch_period", "end_of_period", "loan_number")
+                   .agg(F.max("finished_at").alias("finished_at")))
     reloaded = (keys.join(reload_rows, ["batch_period", "end_of_period", "loan_number"])
                 .where(F.col("finished_at") > F.col("started_at"))
                 .select("batch_id", "end_of_period", "loan_number").distinct()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loanbook.operators import current as C
 from loanbook.operators.current import CURRENT_ROWS_SQL
-from loanbook.operators.dimensions import DIMENSIONS_SQL, project_names
+from loanbook.operators.dimensions import DIMENSIONS_SQL, projects_in_use
 from loanbook.operators.filters import PortfolioFilters, apply_filters, months_window
 from loanbook.operators.ordering import sort_multi_key
 from loanbook.sources.tables import open_book
@@ -26,11 +26,9 @@ def recent_approvals(spark: SparkSession, source, as_of=None, months: int = 3,
     the project dimension keeps and the loan's terms; newest approval first."""
     book = open_book(spark, source)
     rows, period = C.latest_rows(book, as_of)
-    recent = (apply_filters(rows, filters)
-              .where(F.col("project_id").isNotNull())
-              .where(months_window("board_approval_date", period, -months)))
-    names = projects if projects is not None else project_names(
-        C.current_rows(book, C.period_at_most(period)))
+    approved = months_window("board_approval_date", period, -months)
+    recent = apply_filters(rows, filters).where(F.col("project_id").isNotNull()).where(approved)
+    names = projects_in_use(book, period, approved) if projects is None else projects
     out = recent.drop("project_name").join(names, "project_id", "left").select(
         "loan_number", "country_code", "loan_status", "loan_type", "project_name",
         "original_principal_amount", "interest_rate", "board_approval_date",
@@ -73,7 +71,7 @@ def loans_dropped_from_latest(spark: SparkSession, source, as_of=None) -> DataFr
     earlier = C.current_rows(book, C.period_equals(before))
     # A loan has a current row at E exactly when one of its rows at E is in a
     # finished batch, so the loan numbers at E need no resolution.
-    at_latest = C.loaded_rows(book).where(C.period_equals(period)).select("loan_number")
+    at_latest = C.loaded_rows(book).where(C.period_equals(period)).select("loan_number").distinct()
     out = earlier.join(at_latest, "loan_number", "left_anti").select(
         "loan_number", "loan_status", "country_code", "borrowers_obligation")
     return out.orderBy("loan_number")

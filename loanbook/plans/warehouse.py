@@ -21,7 +21,7 @@ from loanbook.operators.dimensions import DIMENSIONS_SQL, country_attributes, pr
 from loanbook.plans.audits import foreign_key_violations
 from loanbook.plans.history import read_partitioned_by_period, write_partitioned_by_period
 from loanbook.session import output_dir
-from loanbook.sources.tables import open_book
+from loanbook.sources.tables import LoanBook, open_book
 
 #: The load that a new warehouse is created with.
 INITIAL_LOAD = "initial"
@@ -167,6 +167,41 @@ def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return tables
 
 
+def open_warehouse(spark: SparkSession, root: str) -> LoanBook:
+    """The loans that a warehouse holds, as a loan book that every report accepts.
+
+    Names and regions are those of the stored dimensions. A report's filter on the period
+    reaches all four snapshot tables, which are partitioned by it."""
+    tables = read_warehouse(spark, root)
+    rows = tables["loans"]
+    for name in ("money", "dates", "thirdparty"):
+        rows = rows.join(tables[name], S.SNAPSHOT_KEY)
+    borrowers = tables["countries"].select("country_code", "country", "region")
+    guarantors = tables["countries"].select(
+        F.col("country_code").alias("guarantor_country_code"), F.col("country").alias("guarantor"))
+    rows = (rows.join(tables["projects"], "project_id", "left").join(borrowers, "country_code", "left")
+            .join(guarantors, "guarantor_country_code", "left"))
+    rows = rows.select(*S.SNAPSHOT_COLUMNS, F.lit(None).cast("long").alias("batch_id"))
+    return LoanBook(spark, snapshot=rows, resolved=True)
+
+
+def stored_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Loans of a warehouse that refer to rows its other tables lack: end_of_period,
+    loan_number, violation."""
+    tables = read_warehouse(spark, root)
+    names = ("loans", "money", "dates", "thirdparty", "projects", "countries")
+    return foreign_key_violations(*(tables[n] for n in names)).orderBy(*S.SNAPSHOT_KEY, "violation")
+
+
+def check_foreign_keys(spark: SparkSession, source, out: str | None = None) -> DataFrame:
+    """Stores the current rows as a warehouse and reports the loans that refer to rows
+    its other tables lack."""
+    book, path = open_book(spark, source), out or output_dir(spark, "check_foreign_keys")
+    write_partitioned_by_period(C.current_rows(book), f"{path}/current")
+    create_warehouse(spark, f"{path}/warehouse", read_partitioned_by_period(spark, f"{path}/current", S.HISTORY_SCHEMA))
+    return stored_key_violations(spark, f"{path}/warehouse")
+
+
 def create_warehouse(spark: SparkSession, root: str, rows: DataFrame) -> None:
     """Writes a warehouse from resolved snapshot rows (one per key): the four
     snapshot tables, then the dimensions at version 0."""
