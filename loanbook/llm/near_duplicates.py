@@ -34,6 +34,9 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 10, 3
 DRAWS = BANDS * BAND_ROWS
 
+#: About so many texts are compared with one copy of their leader's text.
+PIECE_PAIRS = 256
+
 #: Word frequencies are kept for this many buckets of hashed words, whatever the corpus.
 BUCKET_BITS = 16
 
@@ -157,9 +160,15 @@ def _verified(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFra
             common = np.bincount(sides[0][0][i], np.minimum(sides[0][2][i], sides[1][2][j]), n)
             yield rows.select(["a", "b"]).filter(pa.array(common >= SIMILARITY * (total - common) - 1e-9))
 
-    a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    # Texts are too large to broadcast, so their joins always shuffle. A leader of many
+    # texts is dealt out in pieces, each with its own copy of the leader's text.
+    pieces = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / PIECE_PAIRS).alias("pieces"))
+    dealt = pairs.join(pieces, "b").select("a", "b", F.pmod(F.xxhash64("a"), "pieces").alias("piece"))
+    a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")).hint("merge")
+    b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")).hint("merge")
+    leaders = dealt.select("b", "piece").distinct().join(b, "b").hint("merge")
+    return dealt.join(a, "a").join(leaders, ["b", "piece"]).select("a", "b", "text_a", "text_b").mapInArrow(
+        compare, "a long, b long")
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
