@@ -188,7 +188,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     leaders = banded.groupBy("band").agg(F.min("text_id").alias("leader"), F.max("text_id").alias("last")).where("leader < last")
     pairs = scratch.write(banded.join(leaders, "band").where("text_id != leader").select(
         F.col("text_id").alias("a"), F.col("leader").alias("b")).distinct(), "pairs")
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # The compared ids grow with the corpus, so they are never broadcast.
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge")
     texts = scratch.write(docs.select("doc_id", "text").join(compared, "doc_id"), "compared")
     links = scratch.write(_verified(pairs, texts, rarity), "links")
     groups = connected_components(links, scratch)
