@@ -11,7 +11,9 @@ and a candidate counts only after its exact weighted Jaccard similarity is known
 Identical texts are folded first. Texts that agree in a band are compared with the one of
 the least id and not with each other, so a group of n near copies costs about n
 comparisons. A band can also throw together texts that merely share a frequent passage;
-pairs of bands, which tell such texts apart, therefore form groups of their own.
+pairs of bands, which tell such texts apart, therefore form groups of their own. A text
+unlike the one it was compared with may still be like others in its bands: it is compared
+again, with another text of each band, chosen by hash.
 """
 
 from __future__ import annotations
@@ -191,7 +193,12 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = scratch.write(docs.select("doc_id", "text").join(compared, "doc_id"), "compared")
     links = scratch.write(_verified(pairs, texts, rarity), "links")
-    groups = connected_components(links, scratch)
+    unlike = pairs.join(links, ["a", "b"], "left_anti").select(F.col("a").alias("text_id")).distinct()
+    others = banded.groupBy("band").agg(F.min_by("text_id", F.xxhash64("text_id", "band")).alias("other"))
+    retried = scratch.write(banded.join(unlike, "text_id", "left_semi").join(others, "band").where("text_id != other").select(
+        F.col("text_id").alias("a"), F.col("other").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"), "retried")
+    more = scratch.write(_verified(retried, texts, rarity), "more-links")
+    groups = connected_components(links.union(more), scratch)
     members = signatures.select("doc_id", "digest").join(copies.select("digest", "text_id"), "digest")
     members = members.join(groups, members.text_id == groups.id, "left").select(
         "doc_id", "text_id", F.coalesce("component", "text_id").alias("group_id"))
