@@ -9,11 +9,12 @@ similarity. Draws are grouped into bands, documents that agree in a band are can
 and a candidate counts only after its exact weighted Jaccard similarity is known.
 
 Identical texts are folded first. Texts that agree in a band are compared with the one of
-the least id and not with each other, so a group of n near copies costs about n
-comparisons. A band can also throw together texts that merely share a frequent passage;
-pairs of bands, which tell such texts apart, therefore form groups of their own. A text
-unlike the one it was compared with may still be like others in its bands: it is compared
-again, with another text of each band, chosen by hash.
+the least id first, so a group of n near copies costs about n comparisons. A band can also
+throw together texts that merely share a frequent passage; pairs of bands, which tell such
+texts apart, therefore form groups of their own. Texts of a band that are still in different
+groups are then compared with each other, first with a few and at last with all, so in the
+end any two texts that agree in a band are in one group or known to be unlike. A sketch of
+the weights, which bounds the similarity from above, spares most of these comparisons.
 """
 
 from __future__ import annotations
@@ -39,6 +40,15 @@ DRAWS = BANDS * BAND_ROWS
 #: About so many texts are compared with one copy of their leader's text.
 PIECE_PAIRS = 256
 
+#: Texts of a band are paired in pieces of about so many.
+PIECE_TEXTS = 256
+#: How many possible partners a text is compared with in each piece, round by round; at
+#: last with all.
+PARTNERS = (4, None)
+
+#: A text's weights are summed in this many buckets of hashed shingles.
+SKETCH = 64
+
 #: Word frequencies are kept for this many buckets of hashed words, whatever the corpus.
 BUCKET_BITS = 16
 
@@ -122,7 +132,7 @@ def weighted_draws(n_texts: int, text: np.ndarray, hashes: np.ndarray, weights:
 
 
 def _signatures(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """doc_id, a digest of the text and the band hashes; texts without words are left out."""
+    """doc_id, a digest of the text, the band hashes and the sketch; texts without words are left out."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         salts = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
         for rows, block in text_blocks(batches):
@@ -132,15 +142,17 @@ def _signatures(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
             bands = np.tile(salts, (n_texts, 1))
             for k in range(BAND_ROWS):
                 bands = mix(bands + draws[:, :, k])
+            sketch = np.bincount(text * SKETCH + (mix(hashes) >> np.uint64(32)).astype(np.int64) % SKETCH, weights, n_texts * SKETCH)
             worded = np.flatnonzero(np.bincount(text, minlength=n_texts))
             digests = [hashlib.blake2b(block.data[block.bounds[i]:block.bounds[i + 1]], digest_size=16).digest() for i in worded]
             offsets = np.arange(len(worded) + 1, dtype=np.int32) * BANDS
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id").take(pa.array(worded)), pa.array(digests, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(signed(bands[worded].reshape(-1))))],
-                names=["doc_id", "digest", "bands"])
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(signed(bands[worded].reshape(-1)))),
+                 pa.array([s.tobytes() for s in sketch.reshape(-1, SKETCH)[worded].astype(np.float32)], pa.binary())],
+                names=["doc_id", "digest", "bands", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, digest binary, bands array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, digest binary, bands array<long>, sketch binary")
 
 
 def _band_keys(bands: str) -> Column:
@@ -173,6 +185,39 @@ def _verified(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFra
         compare, "a long, b long")
 
 
+def _possible_pairs(banded: DataFrame, sketches: DataFrame, groups: DataFrame, most: int | None) -> DataFrame:
+    """Pairs (a, b), b < a, of texts that share a band, are in different groups and may be
+    similar by their sketches: of each text and piece the `most` least b, or all."""
+    def pair(piece: pa.Table) -> pa.Table:
+        piece = piece.sort_by("text_id")
+        ids, group, part = (piece.column(c).to_numpy() for c in ("text_id", "group", "part"))
+        sketch = np.frombuffer(b"".join(piece.column("sketch").to_pylist()), np.float32).reshape(-1, SKETCH)
+        total = sketch.sum(1)
+        across = piece.column("low")[0].as_py() != piece.column("high")[0].as_py()
+        a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for i in range(1, len(ids)):
+            other = np.flatnonzero((group[:i] != group[i]) & ((part[:i] != part[i]) | (not across)))
+            common = np.minimum(sketch[other], sketch[i]).sum(1)
+            both = total[other] + total[i]
+            near = other[common >= (SIMILARITY / (1 + SIMILARITY) - 1e-4) * both][:most]
+            a.append(np.full(len(near), ids[i]))
+            b.append(ids[near])
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+
+    members = banded.join(groups, banded.text_id == groups.id, "left").select(
+        "band", "text_id", F.coalesce("component", "text_id").alias("group"))
+    mixed = members.groupBy("band").agg(
+        F.min("group").alias("first"), F.max("group").alias("last"),
+        F.ceil(F.count(F.lit(1)) / PIECE_TEXTS).cast("int").alias("parts")).where("first < last")
+    # Every two parts of a band meet in one piece, and each part meets itself.
+    part = F.pmod(F.xxhash64("text_id"), "parts").cast("int")
+    dealt = members.join(mixed.select("band", "parts"), "band").withColumn("part", part).join(sketches, "text_id").select(
+        "*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("with"))
+    return (dealt.select("band", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"),
+                         "part", "text_id", "group", "sketch")
+            .groupBy("band", "low", "high").applyInArrow(pair, "a long, b long").distinct())
+
+
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, text_id, group_id.
 
@@ -185,7 +230,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     rarity = word_rarity(docs)
     signatures = scratch.write(_signatures(docs, rarity), "signatures")
     copies = scratch.write(signatures.groupBy("digest").agg(
-        F.min("doc_id").alias("text_id"), F.min_by("bands", "doc_id").alias("bands")), "texts")
+        F.min("doc_id").alias("text_id"), F.min_by(F.struct("bands", "sketch"), "doc_id").alias("own")).select(
+            "digest", "text_id", "own.*"), "texts")
     banded = copies.select("text_id", F.explode(_band_keys("bands")).alias("band"))
     leaders = banded.groupBy("band").agg(F.min("text_id").alias("leader"), F.max("text_id").alias("last")).where("leader < last")
     pairs = scratch.write(banded.join(leaders, "band").where("text_id != leader").select(
@@ -193,12 +239,13 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = scratch.write(docs.select("doc_id", "text").join(compared, "doc_id"), "compared")
     links = scratch.write(_verified(pairs, texts, rarity), "links")
-    unlike = pairs.join(links, ["a", "b"], "left_anti").select(F.col("a").alias("text_id")).distinct()
-    others = banded.groupBy("band").agg(F.min_by("text_id", F.xxhash64("text_id", "band")).alias("other"))
-    retried = scratch.write(banded.join(unlike, "text_id", "left_semi").join(others, "band").where("text_id != other").select(
-        F.col("text_id").alias("a"), F.col("other").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"), "retried")
-    more = scratch.write(_verified(retried, texts, rarity), "more-links")
-    groups = connected_components(links.union(more), scratch)
+    groups = connected_components(links, scratch.part("groups"))
+    for number, most in enumerate(PARTNERS):
+        possible = _possible_pairs(banded, copies.select("text_id", "sketch"), groups, most)
+        more = scratch.write(possible.join(pairs, ["a", "b"], "left_anti"), f"pairs-{number}")
+        links = links.union(scratch.write(_verified(more, texts, rarity), f"links-{number}"))
+        pairs = pairs.union(more)
+        groups = connected_components(links, scratch.part(f"groups-{number}"))
     members = signatures.select("doc_id", "digest").join(copies.select("digest", "text_id"), "digest")
     members = members.join(groups, members.text_id == groups.id, "left").select(
         "doc_id", "text_id", F.coalesce("component", "text_id").alias("group_id"))

@@ -26,6 +26,12 @@ class Scratch:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def part(self, name: str) -> Scratch:
+        """The tables of one step, in a folder of their own."""
+        part = Scratch(self.spark, name)
+        part.root = f"{self.root}/{name}"
+        return part
+
     def drop(self, name: str) -> None:
         """Remove a table that this object wrote and that nothing reads any more."""
         jvm = self.spark.sparkContext._jvm

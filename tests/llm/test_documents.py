@@ -36,6 +36,16 @@ def test_near_duplicates(spark):
     assert group_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_on_a_common_template(spark):
+    template, texts = words(1, 680), {}
+    for i in range(300):
+        own = words(3000 + i, 20).split()
+        texts[i] = f"{template} {' '.join(own)}"
+        texts[1000 + i] = f"{template} {' '.join([*own[:10], 'changed', *own[11:]])}"
+    out = {r.doc_id: r.group_id for r in group_near_duplicates(frame(spark, texts)).collect()}
+    assert [i for i in range(300) if (out[i], out[1000 + i]) != (i, i)] == []
+
+
 def test_grades_on_held_out_documents(spark):
     rnd = random.Random(5)
     texts, grades, vocabulary = {}, {}, words(0, 200).split()
