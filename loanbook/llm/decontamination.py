@@ -2,7 +2,9 @@
 
 Every passage of every document is a query against an index of the benchmark's items.
 Scores are divided by the score an item gives its own text, so a threshold means "this
-share of the item's evidence stands in the passage" for long and short items alike.
+share of the item's evidence stands in the passage". An item longer than a passage is
+indexed as several parts of even length, each scored like an item of its own, and is
+retrieved when one of them is.
 
 Retrieval skips what cannot reach the threshold, as block-max WAND does. Frequent words
 whose joint contribution to any item stays below the threshold never start a search: a
@@ -43,9 +45,13 @@ MAX_BLOCK = 32
 
 @dataclass
 class ItemIndex:
-    """Postings of term t are items[start[t]:start[t + 1]] with the impacts beside them."""
+    """Postings of term t are items[start[t]:start[t + 1]] with the impacts beside them.
+
+    Postings and bounds number the indexed parts; owner leads from them to ids and parts.
+    """
 
     ids: list
+    owner: np.ndarray
     terms: np.ndarray
     start: np.ndarray
     items: np.ndarray
@@ -75,41 +81,46 @@ def build_index(items: list[tuple[object, str]]) -> ItemIndex:
     """Index (id, text) items; items without words can't leak and are never found."""
     block = to_block(pa.array([t for _, t in items], pa.string()))
     words = find_words(block)
-    owner = np.repeat(np.arange(len(items)), words.counts)
+    item = np.repeat(np.arange(len(items)), words.counts)
+    n_parts = np.maximum(1, -(-words.counts // PASSAGE_WORDS))
+    owners = np.repeat(np.arange(len(items)), n_parts)
+    place = np.arange(len(item)) - words.first[item]
+    part = (np.cumsum(n_parts) - n_parts)[item] + place * n_parts[item] // words.counts[item]
+    size = np.bincount(part, minlength=len(owners))
     terms, term = np.unique(word_hashes(block, words), return_inverse=True)
-    pairs, times = np.unique(term * len(items) + owner, return_counts=True)
-    term, owner = pairs // len(items), pairs % len(items)
+    pairs, times = np.unique(term * len(owners) + part, return_counts=True)
+    term, part = pairs // len(owners), pairs % len(owners)
     frequency = np.bincount(term, minlength=len(terms))
-    idf = np.log(1 + (len(items) - frequency + 0.5) / (frequency + 0.5))
-    length = words.counts / max(1.0, words.counts.mean())
-    impacts = idf[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * length[owner]))
-    impacts /= np.bincount(owner, impacts, len(items))[owner]
+    idf = np.log(1 + (len(owners) - frequency + 0.5) / (frequency + 0.5))
+    length = size / max(1.0, size.mean())
+    impacts = idf[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * length[part]))
+    impacts /= np.bincount(part, impacts, len(owners))[part]
 
     # Frequent words: as many as can't bring any item to the threshold together.
     by_frequency = np.argsort(-frequency[term], kind="stable")
-    so_far = np.zeros(len(items))
+    so_far = np.zeros(len(owners))
     rare = np.ones(len(terms), bool)
     for group in np.split(by_frequency, np.flatnonzero(np.diff(term[by_frequency])) + 1):
-        so_far[owner[group]] += impacts[group]
+        so_far[part[group]] += impacts[group]
         if len(group) and so_far.max() >= THRESHOLD:
-            so_far[owner[group]] -= impacts[group]
+            so_far[part[group]] -= impacts[group]
             break
         rare[term[group]] = False
-    edges = np.arange(0, len(items), MAX_BLOCK)
-    bound = np.repeat(np.maximum.reduceat(so_far, edges), MAX_BLOCK)[:len(items)]
-    return ItemIndex([i for i, _ in items], terms, np.searchsorted(term, np.arange(len(terms) + 1)),
-                     owner, impacts, rare, bound, [_question_and_answer(t or "") for _, t in items])
+    edges = np.arange(0, len(owners), MAX_BLOCK)
+    bound = np.repeat(np.maximum.reduceat(so_far, edges), MAX_BLOCK)[:len(owners)]
+    return ItemIndex([i for i, _ in items], owners, terms, np.searchsorted(term, np.arange(len(terms) + 1)),
+                     part, impacts, rare, bound, [_question_and_answer(t or "") for _, t in items])
 
 
 def _postings(index: ItemIndex, passage: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(passage, item) keys and impacts of all postings of the given passages' terms."""
+    """(passage, part) keys and impacts of all postings of the given passages' terms."""
     counts = index.start[term + 1] - index.start[term]
     at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(index.start[term], counts)
-    return np.repeat(passage, counts) * len(index.ids) + index.items[at], index.impacts[at]
+    return np.repeat(passage, counts) * len(index.owner) + index.items[at], index.impacts[at]
 
 
 def search(index: ItemIndex, block: Block, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, item, best passage score) of every item that reaches THRESHOLD in a passage.
+    """(text, item, best passage score) of every item that reaches THRESHOLD, as a whole or in part, in a passage.
 
     Passages of PASSAGE_WORDS words start every half passage.
     """
@@ -129,9 +140,9 @@ def search(index: ItemIndex, block: Block, words: Words) -> tuple[np.ndarray, np
     keys, impacts = _postings(index, passage[rare], term[rare])
     tried, inverse = np.unique(keys, return_inverse=True)
     scores = np.bincount(inverse, impacts, len(tried))
-    hopeful = scores + index.frequent_bound[tried % len(index.ids)] >= THRESHOLD
+    hopeful = scores + index.frequent_bound[tried % len(index.owner)] >= THRESHOLD
     tried, scores = tried[hopeful], scores[hopeful]
-    wanted = ~rare & np.isin(passage, tried // len(index.ids))
+    wanted = ~rare & np.isin(passage, tried // len(index.owner))
     keys, impacts = _postings(index, passage[wanted], term[wanted])
     if len(tried):
         at = np.minimum(np.searchsorted(tried, keys), len(tried) - 1)
@@ -139,8 +150,8 @@ def search(index: ItemIndex, block: Block, words: Words) -> tuple[np.ndarray, np
         scores += np.bincount(at[same], impacts[same], len(tried))
     found = scores >= THRESHOLD - 1e-9
     tried, scores = tried[found], scores[found]
-    text = np.searchsorted(base - 1, tried // len(index.ids), "right") - 1
-    keys, inverse = np.unique(text * len(index.ids) + tried % len(index.ids), return_inverse=True)
+    text = np.searchsorted(base - 1, tried // len(index.owner), "right") - 1
+    keys, inverse = np.unique(text * len(index.ids) + index.owner[tried % len(index.owner)], return_inverse=True)
     best = np.zeros(len(keys))
     np.maximum.at(best, inverse, scores)
     return keys // len(index.ids), keys % len(index.ids), best
