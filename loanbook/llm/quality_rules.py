@@ -4,7 +4,9 @@ Each text gets exact counts (words, symbols, repeated lines, repeated three-word
 Texts that are very short or mostly repeat themselves fail the base rule. The others are
 compared with their own language and source: a minimum-covariance-determinant (MCD)
 estimate gives the centre and spread of the well-behaved majority of transformed
-statistic vectors, and a text too many Mahalanobis distances away is rejected.
+statistic vectors, and a text too many Mahalanobis distances away is rejected. Where a
+language and source have too few texts for an estimate, that of the language stands in, and
+where the language has too few as well, that of all texts.
 
 A language and source may hold most of the corpus. Its texts are dealt into blocks of
 bounded size, each block finds its own majority, and the sums over those majorities add up
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm.blocks import (
@@ -197,7 +199,7 @@ def minimum_covariance_subset(x: np.ndarray, floors: np.ndarray, n_starts: int =
 def _block_sums(rows: pd.DataFrame) -> pd.DataFrame:
     x = rows[VECTOR].to_numpy()
     part = x[minimum_covariance_subset(x, np.array(list(FLOORS.values())))]
-    sums = {"lang": rows["lang"].iloc[0], "source": rows["source"].iloc[0], "n": float(len(part))}
+    sums = {"scope": rows["scope"].iloc[0], "lang": rows["lang"].iloc[0], "source": rows["source"].iloc[0], "n": float(len(part))}
     sums |= {f"s{i}": part[:, i].sum() for i in range(SIZE)}
     sums |= {f"s{i}_{j}": part[:, i] @ part[:, j] for i, j in PAIRS}
     return pd.DataFrame([sums])
@@ -212,7 +214,7 @@ def _invert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for i, j in PAIRS:
             spread[:, i, j] = spread[:, j, i] = groups[f"s{i}_{j}"] / n - centre[:, i] * centre[:, j]
         inverse = np.linalg.inv(spread * factor + floors)
-        out = groups[["lang", "source"]].copy()
+        out = groups[["scope", "lang", "source"]].copy()
         for i in range(SIZE):
             out[f"c{i}"] = centre[:, i]
         for i, j in PAIRS:
@@ -221,24 +223,47 @@ def _invert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def estimate_groups(counts: DataFrame) -> DataFrame:
-    """Centre and inverse covariance of each language and source with enough texts."""
+    """Centre and inverse covariance for each language and source that has sound texts.
+
+    An estimate needs MIN_GROUP_ROWS texts, except that of all texts, which is the last resort.
+    """
     sound = counts.where(~_base_failed()).select(
         "doc_id", "lang", "source", *(v.alias(n) for v, n in zip(_vector(), VECTOR, strict=True)))
-    sizes = sound.groupBy("lang", "source").count().where(F.col("count") >= MIN_GROUP_ROWS)
-    sizes = sizes.select(F.col("lang").alias("g_lang"), F.col("source").alias("g_source"),
-                         F.ceil(F.col("count") / BLOCK_ROWS).alias("blocks"))
+    sizes = sound.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
+    languages = sizes.groupBy(F.col("lang").alias("l_lang")).agg(F.sum("n").alias("n_lang"), F.min("n").alias("least"))
+    n_all, least = languages.agg(F.sum("n_lang"), F.min("n_lang")).first()
+    sizes = sizes.join(languages, F.col("lang").eqNullSafe(F.col("l_lang"))).select(
+        F.col("lang").alias("g_lang"), F.col("source").alias("g_source"), "n", "n_lang", "least")
+
+    def scope(number: int, lang: Column, source: Column, n: Column) -> Column:
+        return F.struct(F.lit(number).alias("scope"), lang.alias("lang"), source.alias("source"),
+                        F.ceil(n / BLOCK_ROWS).alias("blocks"))
+
+    none, enough = F.lit(None).cast("string"), F.col("n") >= MIN_GROUP_ROWS
+    enough_in_language = F.col("n_lang") >= MIN_GROUP_ROWS
+    own = scope(0, F.col("g_lang"), F.col("g_source"), F.col("n"))
+    language = scope(1, F.col("g_lang"), none, F.col("n_lang"))
+    everything = scope(2, none, none, F.lit(n_all or 0))
+    scopes = F.array_compact(F.array(
+        F.when(enough, own), F.when(enough_in_language & (F.col("least") < MIN_GROUP_ROWS), language),
+        F.when(F.lit((least or 0) < MIN_GROUP_ROWS), everything)))
     same_group = F.col("lang").eqNullSafe(F.col("g_lang")) & F.col("source").eqNullSafe(F.col("g_source"))
-    dealt = sound.join(sizes, same_group).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    names = ["n", *(f"s{i}" for i in range(SIZE)), *(f"s{i}_{j}" for i, j in PAIRS)]
-    sums = dealt.select("lang", "source", "block", *VECTOR).groupBy("lang", "source", "block").applyInPandas(
-        _block_sums, "lang string, source string, " + ", ".join(f"{n} double" for n in names))
-    pooled = sums.groupBy("lang", "source").agg(*(F.sum(n).alias(n) for n in names))
-    return pooled.mapInPandas(_invert, "lang string, source string, " + ", ".join(
+    dealt = sound.join(sizes, same_group).select("doc_id", *VECTOR, F.explode(scopes).alias("of")).select(
+        "of.scope", "of.lang", "of.source", F.pmod(F.xxhash64("doc_id"), "of.blocks").alias("block"), *VECTOR)
+    names, keys = ["n", *(f"s{i}" for i in range(SIZE)), *(f"s{i}_{j}" for i, j in PAIRS)], "scope int, lang string, source string, "
+    sums = dealt.groupBy("scope", "lang", "source", "block").applyInPandas(
+        _block_sums, keys + ", ".join(f"{n} double" for n in names))
+    pooled = sums.groupBy("scope", "lang", "source").agg(*(F.sum(n).alias(n) for n in names))
+    estimates = pooled.mapInPandas(_invert, keys + ", ".join(
         [f"c{i} double" for i in range(SIZE)] + [f"p{i}_{j} double" for i, j in PAIRS]))
+    used = sizes.withColumn("use", F.when(enough, own).when(enough_in_language, language).otherwise(everything))
+    return used.join(estimates, (F.col("use.scope") == F.col("scope")) & F.col("use.lang").eqNullSafe(F.col("lang"))
+                     & F.col("use.source").eqNullSafe(F.col("source"))).select(
+        F.col("g_lang").alias("lang"), F.col("g_source").alias("source"), *estimates.columns[3:])
 
 
 def judge(counts: DataFrame, groups: DataFrame, prefix: str = "") -> DataFrame:
-    """counts with base_failed, distance (null where a group is too small to compare) and kept."""
+    """counts with base_failed, distance and kept."""
     groups = groups.select(*(F.col(c).alias(f"group_{c}") for c in groups.columns))
     away = [v - F.col(f"group_c{i}") for i, v in enumerate(_vector(prefix))]
     square = sum(F.col(f"group_p{i}_{j}") * away[i] * away[j] for i, j in PAIRS)
@@ -256,8 +281,7 @@ def assess_quality(docs: DataFrame) -> DataFrame:
     """One row per document: its counts, base_failed, distance and kept.
 
     A null or empty text has no words and fails the base rule. Null languages and sources
-    form groups of their own. Groups under MIN_GROUP_ROWS sound texts are judged by the
-    base rule alone. An empty table gives an empty result.
+    form groups of their own. An empty table gives an empty result.
     """
     scratch = Scratch(docs.sparkSession, "quality")
     counts = scratch.write(with_counts(docs, ["doc_id", "lang", "source"]), "counts")

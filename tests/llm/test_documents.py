@@ -24,6 +24,14 @@ def test_quality_counts_and_outliers(spark):
     assert assess_quality(docs.limit(0)).count() == 0
 
 
+def test_quality_of_small_groups(spark):
+    docs = frame(spark, {i: words(i, 300) for i in range(80)})
+    for first, lang, source in [(100, "en", "small"), (200, "xx", "s"), (300, None, None)]:
+        docs = docs.union(frame(spark, {first: words(first, 300), first + 1: words(first + 1, 300).replace(" ", " | ")}, lang, source))
+    out = {r.doc_id: r.kept for r in assess_quality(docs).collect()}
+    assert sorted(i for i, kept in out.items() if not kept) == [101, 201, 301]
+
+
 def test_near_duplicates(spark):
     text = words(7, 200).split()
     close = {i: " ".join([*text[:20 + i], "changed", *text[21 + i:]]) for i in range(30)}
