@@ -37,8 +37,9 @@ BLOCK_ROWS = 5_000
 MIN_GROUP_ROWS = 50
 MAJORITY = 0.75
 CUTOFF = 5.0
-#: A text of this many words may stray by the square root of two times CUTOFF.
-SPREAD_WORDS = 150
+#: Variance of one word's length relative to the mean. The logarithm of a text's mean word
+#: length varies by this over its number of words, whatever the text is like.
+WORD_VARIANCE = 0.3
 
 #: Least standard deviation of each transformed statistic. Most texts have no symbols and
 #: no repeated lines at all; without it a single one would count as an outlier.
@@ -267,13 +268,17 @@ def judge(counts: DataFrame, groups: DataFrame, prefix: str = "") -> DataFrame:
     groups = groups.select(*(F.col(c).alias(f"group_{c}") for c in groups.columns))
     away = [v - F.col(f"group_c{i}") for i, v in enumerate(_vector(prefix))]
     square = sum(F.col(f"group_p{i}_{j}") * away[i] * away[j] for i, j in PAIRS)
-    allowed = CUTOFF * F.sqrt(1 + SPREAD_WORDS / F.greatest(F.lit(1), F.col(prefix + "n_words")))
+    # Adds the sampling variance of the word length to its place in the covariance (a rank-one
+    # update of the inverse); the shares get no such allowance.
+    variance = WORD_VARIANCE / F.greatest(F.lit(1), F.col(prefix + "n_words"))
+    along = sum(F.col(f"group_p0_{j}") * away[j] / (1 if j == 0 else 2) for j in range(SIZE))
+    square = square - variance * along * along / (1 + variance * F.col("group_p0_0"))
     joined = counts.join(groups, F.col("lang").eqNullSafe(F.col("group_lang"))
                          & F.col("source").eqNullSafe(F.col("group_source")), "left")
     return (joined.withColumn(prefix + "base_failed", _base_failed(prefix))
             .withColumn(prefix + "distance", F.sqrt(F.greatest(F.lit(0.0), square)))
             .withColumn(prefix + "kept", ~F.col(prefix + "base_failed")
-                        & F.coalesce(F.col(prefix + "distance") <= allowed, F.lit(True)))
+                        & F.coalesce(F.col(prefix + "distance") <= CUTOFF, F.lit(True)))
             .drop(*groups.columns))
 
 

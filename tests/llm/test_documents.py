@@ -24,6 +24,15 @@ def test_quality_counts_and_outliers(spark):
     assert assess_quality(docs.limit(0)).count() == 0
 
 
+def test_short_texts_get_no_allowance_for_symbols(spark):
+    texts = {i: words(i, 60 + 3 * i) for i in range(100)}
+    for i, n in enumerate([55, 75, 120, 180]):
+        parts = words(700 + i, n).split()
+        texts[500 + i] = " ".join(w + " |" * (k % 2) for k, w in enumerate(parts))
+    out = {r.doc_id: r.kept for r in assess_quality(frame(spark, texts)).collect()}
+    assert sorted(i for i, kept in out.items() if not kept) == [500, 501, 502, 503]
+
+
 def test_quality_of_small_groups(spark):
     docs = frame(spark, {i: words(i, 300) for i in range(80)})
     for first, lang, source in [(100, "en", "small"), (200, "xx", "s"), (300, None, None)]:
