@@ -67,7 +67,7 @@ class NoticeIndex:
     def find(self, block: Block) -> list[tuple[int, str, float, int, int]]:
         """(text, license, coverage, start, end) of each notice, in code points.
 
-        Of overlapping notices the one that matches most words counts.
+        Of overlapping notices the one with most words found, less its words missing, counts.
         """
         folded = Block(_FOLD[block.data], block.bounds)
         words = find_words(folded)
@@ -90,7 +90,7 @@ class NoticeIndex:
                 high = min(int(words.first[text + 1]), origin + len(notice) + BAND)
                 matched, start, end = align(notice, hashes[low:high], origin - low)
                 if matched >= MIN_COVERAGE * len(notice):
-                    found.append((text, -matched, matched / len(notice), low + start, low + end, number))
+                    found.append((text, len(notice) - 2 * matched, matched / len(notice), low + start, low + end, number))
         kept, taken = [], np.zeros(len(hashes), bool)
         for text, _, coverage, start, end, number in sorted(found, key=lambda f: (f[0], f[1], -f[2], f[3], f[5])):
             if not taken[start:end].any():
