@@ -38,7 +38,7 @@ def align(notice: np.ndarray, text: np.ndarray, diagonal: int) -> tuple[int, int
             if text[j] == word:
                 matched, start, _ = best.get(j - 1, (0, -1, -1))
                 options.append((matched + 1, start if matched else j, j + 1))
-            row[j] = max(options, key=lambda o: (o[0], o[1] - o[2]))
+            row[j] = max(options, key=lambda o: (o[0], o[1], -o[2]))
         best = row
     return max(best.values(), key=lambda o: (o[0], o[1] - o[2]), default=(0, -1, -1))
 
@@ -76,20 +76,26 @@ class NoticeIndex:
         runs = SpanHasher(hashes)(at, at + RUN_WORDS)
         first = np.searchsorted(self.keys, runs)
         hits = np.flatnonzero(self.keys[np.minimum(first, len(self.keys) - 1)] == runs)
-        before, found, seen = characters_before(block), [], set()
+        before, found, seen, matched_to = characters_before(block), [], set(), {}
         for hit in hits:
             text = int(np.searchsorted(words.first, at[hit], "right")) - 1
             for posting in range(first[hit], int(np.searchsorted(self.keys, runs[hit], "right"))):
                 number, place = self.postings[posting]
                 notice = self.notices[number]
                 origin = int(at[hit]) - place
-                if any((text, number, origin + d) in seen for d in range(-BAND, BAND + 1)):
+                done = matched_to.get((text, number), int(words.first[text]))
+                if at[hit] < done or (text, number, origin) in seen:
                     continue
                 seen.add((text, number, origin))
-                low = max(int(words.first[text]), origin - BAND)
+                low = max(done, origin - BAND)
                 high = min(int(words.first[text + 1]), origin + len(notice) + BAND)
                 matched, start, end = align(notice, hashes[low:high], origin - low)
+                while matched >= MIN_COVERAGE * len(notice) and low + start > at[hit]:
+                    # A later copy of the notice, which its own words lead to.
+                    high = low + start
+                    matched, start, end = align(notice, hashes[low:high], origin - low)
                 if matched >= MIN_COVERAGE * len(notice):
+                    matched_to[text, number] = low + end
                     found.append((text, len(notice) - 2 * matched, matched / len(notice), low + start, low + end, number))
         kept, taken = [], np.zeros(len(hashes), bool)
         for text, _, coverage, start, end, number in sorted(found, key=lambda f: (f[0], f[1], -f[2], f[3], f[5])):
