@@ -20,15 +20,15 @@ from loanbook.operators.current import rows_of_first_periods
 from loanbook.sources.tables import LoanBook
 
 
-def country_appearances(current: DataFrame) -> DataFrame:
-    """Distinct (code, end_of_period, role, name, region); role 0 borrower, 1 guarantor."""
+def country_appearances(current: DataFrame, order: list[str]) -> DataFrame:
+    """Distinct (code, *order, role, name, region); role 0 borrower, 1 guarantor."""
     roles = F.array(
         F.struct(F.col("country_code").alias("code"), F.lit(0).alias("role"),
                  F.col("country").alias("name"), F.col("region").alias("region")),
         F.struct(F.col("guarantor_country_code").alias("code"), F.lit(1).alias("role"),
                  F.col("guarantor").alias("name"), F.lit(None).cast("string").alias("region")),
     )
-    return (current.select("end_of_period", F.inline(roles))
+    return (current.select(*order, F.inline(roles))
             .where(F.col("code").isNotNull())
             .distinct())
 
@@ -41,33 +41,40 @@ def _earliest(order: list[str], value: str) -> Column:
     return F.min(ranked)["_v"]
 
 
-def country_attributes(current: DataFrame) -> DataFrame:
-    """country_code, country, region, is_guarantor: one row per code seen in either role."""
-    seen = country_appearances(current)
-    order = ["end_of_period", "role"]
+def country_attributes(current: DataFrame, first_by: tuple[str, ...] = ("end_of_period",)) -> DataFrame:
+    """country_code, country, region, is_guarantor: one row per code seen in either role.
+
+    ``first_by`` are the columns that decide which rows of a code come first."""
+    seen = country_appearances(current, [*first_by])
+    order = [*first_by, "role"]
     return seen.groupBy(F.col("code").alias("country_code")).agg(
         _earliest(order, "name").alias("country"),
         _earliest(order, "region").alias("region"),
         F.max(F.col("role") == 1).alias("is_guarantor"))
 
 
-def project_names(current: DataFrame) -> DataFrame:
-    """project_id, project_name: the name from the project's earliest period."""
-    seen = (current.select("project_id", "end_of_period", "project_name")
+def project_names(current: DataFrame, first_by: tuple[str, ...] = ("end_of_period",)) -> DataFrame:
+    """project_id, project_name: the name from the project's first rows by ``first_by``."""
+    seen = (current.select("project_id", *first_by, "project_name")
             .where(F.col("project_id").isNotNull())
             .distinct())
-    return seen.groupBy("project_id").agg(_earliest(["end_of_period"], "project_name").alias("project_name"))
+    return seen.groupBy("project_id").agg(_earliest([*first_by], "project_name").alias("project_name"))
 
 
 def countries_in_use(book: LoanBook, period) -> DataFrame:
-    """country_code, country, region of at least the codes in use at ``period``, without
-    resolving the periods that can't name them."""
+    """country_code, country, region of at least the codes in use at ``period``: from the
+    stored dimension if the book has one, else from the periods that can name them."""
+    if book.countries is not None:
+        return book.countries.drop("is_guarantor")
     codes = F.array("country_code", "guarantor_country_code")
     return country_attributes(rows_of_first_periods(book, period, codes)).drop("is_guarantor")
 
 
 def projects_in_use(book: LoanBook, period, wanted: Column) -> DataFrame:
-    """project_id, project_name of at least the projects of the ``wanted`` loans at ``period``."""
+    """project_id, project_name of at least the projects of the ``wanted`` loans at
+    ``period``, from the stored dimension if the book has one."""
+    if book.projects is not None:
+        return book.projects
     return project_names(rows_of_first_periods(book, period, F.array("project_id"), wanted))
 
 

@@ -123,7 +123,8 @@ def exposure_by_region_history(spark: SparkSession, source) -> DataFrame:
     current = C.current_rows(book)
     per_code = balances_by(current.where(F.col("country_code").isNotNull()),
                            ["end_of_period", "country_code"])
-    regions = country_attributes(current).select("country_code", "region")
+    countries = country_attributes(current) if book.countries is None else book.countries
+    regions = countries.select("country_code", "region")
     out = with_pct_due(regional_balances(per_code, regions, ["end_of_period"]))
     return out.select("end_of_period", "region", "total_disbursed", "total_repaid", "total_due",
                       "pct_due").orderBy("end_of_period", F.col("total_disbursed").desc_nulls_last(),

@@ -1,5 +1,5 @@
 """Parquet tables of the loan book: the appended snapshot history, its load
-batches, and the landed raw extract files and their lines."""
+batches, and the landed raw files and their lines: the extracts and a later delivery."""
 
 from __future__ import annotations
 
@@ -14,6 +14,8 @@ TABLE_SCHEMAS = {
     "snapshot_batch": S.BATCH_SCHEMA,
     "extract_file": S.EXTRACT_FILE_SCHEMA,
     "extract_line": S.EXTRACT_LINE_SCHEMA,
+    "delivery_file": S.EXTRACT_FILE_SCHEMA,
+    "delivery_line": S.EXTRACT_LINE_SCHEMA,
 }
 
 
@@ -33,27 +35,34 @@ def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class LoanBook:
-    """The four input tables, read on first use from a folder or given as DataFrames.
+    """The input tables, read on first use from a folder or given as DataFrames.
 
     ``snapshot`` is the appended history (33 columns and ``batch_id``), ``batches``
     the load batches, ``files`` and ``lines`` the landed raw extracts. With
     ``resolved=True`` the snapshot is already one current row per key (for example
     the table written by ``current_snapshot_rows``), so jobs skip the resolution
-    and the batch table is not needed.
+    and the batch table is not needed. ``countries`` and ``projects`` are stored
+    dimensions, kept up by the loads; with them, reports look names up there and don't
+    scan the history for them.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, *,
                  snapshot: DataFrame | None = None, batches: DataFrame | None = None,
                  files: DataFrame | None = None, lines: DataFrame | None = None,
-                 resolved: bool = False):
+                 resolved: bool = False,
+                 countries: DataFrame | None = None, projects: DataFrame | None = None):
         self.spark = spark
         self.root = root
         self.resolved = resolved
+        self.countries = countries
+        self.projects = projects
         self._tables = {
             "loan_snapshot": snapshot,
             "snapshot_batch": batches,
             "extract_file": files,
             "extract_line": lines,
+            "delivery_file": None,
+            "delivery_line": None,
         }
 
     def table(self, name: str) -> DataFrame:
@@ -81,6 +90,10 @@ class LoanBook:
     def lines(self) -> DataFrame:
         return self.table("extract_line")
 
+    def delivery(self) -> LoanBook:
+        """The later delivery, with its files and lines in the place of the extracts."""
+        return LoanBook(self.spark, self.root, files=self.table("delivery_file"), lines=self.table("delivery_line"))
+
 
 def open_book(spark: SparkSession, source: "str | LoanBook") -> LoanBook:
     """Opens the loan book under a folder, or passes an already opened one through."""

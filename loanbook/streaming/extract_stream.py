@@ -22,14 +22,8 @@ from loanbook.session import output_dir
 from loanbook.sources.tables import open_book, table_path
 
 
-def start_extract_stream(spark: SparkSession, lines_path: str, files: DataFrame, out: str,
-                         available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Starts the streaming ingest of the extract lines under ``lines_path``.
-
-    Writes every record with its outcome to ``out``/records (``outcome=staged`` or
-    ``outcome=rejected``, the latter being the quarantine) and keeps progress in
-    ``out``/checkpoint. Returns the StreamingQuery.
-    """
+def read_line_stream(spark: SparkSession, lines_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The extract lines under a path as a stream."""
     reader = spark.readStream.schema(EXTRACT_LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -38,7 +32,18 @@ def start_extract_stream(spark: SparkSession, lines_path: str, files: DataFrame,
         # its folder by name.
         reader = reader.option("pathGlobFilter", os.path.basename(lines_path))
         lines_path = os.path.dirname(lines_path)
-    lines = reader.parquet(lines_path)
+    return reader.parquet(lines_path)
+
+
+def start_extract_stream(spark: SparkSession, lines_path: str, files: DataFrame, out: str,
+                         available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Starts the streaming ingest of the extract lines under ``lines_path``.
+
+    Writes every record with its outcome to ``out``/records (``outcome=staged`` or
+    ``outcome=rejected``, the latter being the quarantine) and keeps progress in
+    ``out``/checkpoint. Returns the StreamingQuery.
+    """
+    lines = read_line_stream(spark, lines_path, max_files_per_trigger)
     classified = classify_lines(lines, files).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("staged")).otherwise(F.lit("rejected")))
     writer = (classified.writeStream.format("parquet").partitionBy("outcome")

@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["loan_snapshot", "snapshot_batch", "extract_file", "extract_line"]
+TABLES = ["loan_snapshot", "snapshot_batch", "extract_file", "extract_line", "delivery_file", "delivery_line"]
 
 
 @pytest.fixture(scope="session")

@@ -9,8 +9,12 @@ from decimal import Decimal
 import pytest
 
 from loanbook import schema as S
-from loanbook.plans import warehouse
-from loanbook.plans.warehouse import LoadRejected, create_warehouse, load_snapshot, read_warehouse
+from loanbook.operators.current import CURRENT_ROWS_SQL
+from loanbook.plans import warehouse, warehouse_store
+from loanbook.plans.warehouse import (
+    LoadRejected, create_warehouse, load_snapshot, read_warehouse, rekey_countries, stored_key_violations)
+from tests.compare import assert_same_rows
+from tests.conftest import duck_for
 
 
 def staged(spark, rows):
@@ -54,13 +58,8 @@ def test_load_rules(spark, scratch_dir):
     assert countries == {"EC": ("LAC", True), "GB": (None, True)}
 
 
-@pytest.mark.parametrize("writes", range(6))
-def test_a_stopped_load_can_run_again(spark, scratch_dir, monkeypatch, writes):
-    """A load that stops after any of its six writes shows nothing; its rerun shows every row once."""
-    may, jun = dt.date(2024, 5, 31), dt.date(2024, 6, 30)
-    root = f"{scratch_dir}/wh"
-    create_warehouse(spark, root, staged(spark, [(may, "A1", "EC", None, "P1", "First", "LAC")]))
-    batch = staged(spark, [(jun, "A1", "EC", None, "P1", "First", "LAC"), (jun, "A2", "PE", None, "P2", "Second", "LAC")])
+def stop_after(monkeypatch, writes: int) -> None:
+    """Makes the next write after so many raise."""
     done = []
 
     def stopping(write):
@@ -71,14 +70,74 @@ def test_a_stopped_load_can_run_again(spark, scratch_dir, monkeypatch, writes):
             return write(*args, **kwargs)
         return run
 
+    for name in ("write_partitioned_by_period", "write_rows", "write_manifest"):
+        monkeypatch.setattr(warehouse_store, name, stopping(getattr(warehouse_store, name)))
+
+
+@pytest.mark.parametrize("writes", range(7))
+def test_a_stopped_load_leaves_nothing(spark, scratch_dir, monkeypatch, writes):
+    """A load that stops after any of its seven writes shows nothing, and the next loads find
+    no name or flag of it; its rerun shows every row once."""
+    may, jun = dt.date(2024, 5, 31), dt.date(2024, 6, 30)
+    root, facts = f"{scratch_dir}/wh", ["money", "dates", "thirdparty", "loans"]
+    create_warehouse(spark, root, staged(spark, [(may, "A1", "EC", None, "P1", "First", "LAC")]))
+    batch = staged(spark, [(jun, "A1", "EC", "EC", "P1", "First", "LAC"), (jun, "A2", "PE", None, "P2", "Wrong", "WRONG")])
     with monkeypatch.context() as patched:
-        for name in ("write_partitioned_by_period", "_write_rows"):
-            patched.setattr(warehouse, name, stopping(getattr(warehouse, name)))
+        stop_after(patched, writes)
         with pytest.raises(InterruptedError):
             load_snapshot(spark, root, batch, "june")
-    facts = ["money", "dates", "thirdparty", "loans"]
     assert [read_warehouse(spark, root)[t].count() for t in facts] == [1] * 4
-    load_snapshot(spark, root, batch, "june")
+    load_snapshot(spark, root, staged(spark, [(jun, "A3", "PE", None, "P2", "Right", "LAC")]), "other")
     tables = read_warehouse(spark, root)
-    assert [tables[t].count() for t in facts] == [3] * 4
-    assert [tables[t].count() for t in ("projects", "countries")] == [2, 2]
+    assert {tuple(r) for r in tables["projects"].collect()} == {("P1", "First"), ("P2", "Right")}
+    assert {(r.country_code, r.region, r.is_guarantor) for r in tables["countries"].collect()} == {
+        ("EC", "LAC", False), ("PE", "LAC", False)}
+    assert load_snapshot(spark, root, batch, "june") == {"rows": 2}
+    assert load_snapshot(spark, root, batch, "june") == {"rows": 0}
+    assert [read_warehouse(spark, root)[t].count() for t in facts] == [4] * 4
+
+
+def test_an_empty_batch_is_refused(spark, scratch_dir):
+    may = dt.date(2024, 5, 31)
+    create_warehouse(spark, scratch_dir, staged(spark, [(may, "A1", "EC", None, "P1", "First", "LAC")]))
+    with pytest.raises(LoadRejected, match="no row"):
+        load_snapshot(spark, scratch_dir, staged(spark, []), "empty")
+
+
+def test_countries_can_be_rekeyed(spark, scratch_dir, monkeypatch):
+    """Swapped codes work in both roles; a refusal or a stop changes nothing."""
+    may, jun = dt.date(2024, 5, 31), dt.date(2024, 6, 30)
+    create_warehouse(spark, scratch_dir, staged(spark, [
+        (may, "A1", "EC", "PE", "P1", "x", "LAC"), (may, "A2", "PE", None, "P1", "x", "LAC"), (may, "A3", "GB", None, "P1", "x", "EUR")]))
+    load_snapshot(spark, scratch_dir, staged(spark, [(jun, "A3", "GB", None, "P1", "x", "EUR")]), "june")
+
+    def stored():
+        tables = read_warehouse(spark, scratch_dir)
+        return ({(r.end_of_period, r.loan_number): (r.country_code, r.guarantor_country_code) for r in tables["loans"].collect()},
+                {r.country_code: (r.country, r.region, r.is_guarantor) for r in tables["countries"].collect()})
+
+    before = stored()
+    for refused in ({"EC": "GB"}, {"EC": "XX", "PE": "XX"}, {"EC": "ECU"}):
+        with pytest.raises(LoadRejected):
+            rekey_countries(spark, scratch_dir, refused)
+    for writes in range(3):
+        with monkeypatch.context() as patched:
+            stop_after(patched, writes)
+            with pytest.raises(InterruptedError):
+                rekey_countries(spark, scratch_dir, {"EC": "PE", "PE": "EC"})
+    assert stored() == before
+    rekey_countries(spark, scratch_dir, {"EC": "PE", "PE": "EC", "ZZ": "GB"})
+    loans, countries = stored()
+    assert loans == {(may, "A1"): ("PE", "EC"), (may, "A2"): ("EC", None), (may, "A3"): ("GB", None), (jun, "A3"): ("GB", None)}
+    assert countries == {"PE": before[1]["EC"], "EC": before[1]["PE"], "GB": before[1]["GB"]}
+    assert stored_key_violations(spark, scratch_dir).isEmpty()
+
+
+def test_cascade_of_a_country_code(spark, sf001, scratch_dir):
+    """Every current row is there, with Namibia's code replaced in both roles."""
+    want = duck_for(sf001).execute(CURRENT_ROWS_SQL + """
+        SELECT end_of_period, loan_number, CASE country_code WHEN 'NA' THEN 'XN' ELSE country_code END,
+               CASE guarantor_country_code WHEN 'NA' THEN 'XN' ELSE guarantor_country_code END,
+               coalesce(country_code = 'NA', false) OR coalesce(guarantor_country_code = 'NA', false) FROM cur""").fetchall()
+    assert any(r[-1] for r in want)
+    assert_same_rows(warehouse.cascade_country_key(spark, sf001, out=scratch_dir).collect(), want)

@@ -12,6 +12,7 @@ from loanbook import schema as S
 from loanbook.operators.current import current_rows, rows_of_first_periods
 from loanbook.plans import breakdowns, exposure, kpis, listings, trends
 from loanbook.plans.warehouse import create_warehouse, load_snapshot, open_warehouse, stored_key_violations
+from loanbook.plans.warehouse_store import WarehouseStore
 from loanbook.sources.tables import LoanBook, open_book
 from tests.compare import assert_same_rows
 from tests.test_warehouse import staged
@@ -80,7 +81,9 @@ def test_every_broken_reference_is_reported(spark, scratch_dir):
     create_warehouse(spark, scratch_dir, rows)
     assert stored_key_violations(spark, scratch_dir).isEmpty()
     stray = staged(spark, [(MAY, "B1", "XX", "YY", "P9", "Unknown", "LAC")])
-    stray.select(*S.LOANS_COLUMNS).write.partitionBy("end_of_period").parquet(f"{scratch_dir}/loans/load_id=stray")
+    load = WarehouseStore(spark, scratch_dir).begin("stray")
+    load.write("loans", stray)
+    load.commit()
     assert {(r.loan_number, r.violation) for r in stored_key_violations(spark, scratch_dir).collect()} == {
         ("B1", "no money row"), ("B1", "no dates row"), ("B1", "no third-party row"), ("B1", "project not in projects"),
         ("B1", "country not in countries"), ("B1", "guarantor country not in countries")}
