@@ -6,13 +6,17 @@ share of the item's evidence stands in the passage". An item longer than a passa
 indexed as several parts of even length, each scored like an item of its own, and is
 retrieved when one of them is.
 
-Retrieval skips what cannot reach the threshold, as block-max WAND does. Frequent words
+Retrieval skips what cannot reach the threshold, as block-max WAND does. Postings lie in
+blocks of neighbouring items, each with the greatest score that it can add. Frequent words
 whose joint contribution to any item stays below the threshold never start a search: a
-passage needs a rarer word to be looked at. Postings of rarer words then name the items to
-try, and an item is scored in full only if what it has so far, plus the most that frequent
-words can add within its block of items, reaches the threshold. No passage above the
-threshold is lost. Retrieved items count as leaked only if runs of words from both their
-question and their answer stand in the document.
+passage needs a rarer word to be looked at. The bounds of its rarer words' blocks, with the
+most that frequent words can add there, then tell which blocks of items may hold a hit, and
+only the postings in those blocks are read. No passage above the threshold is lost. Retrieved
+items count as leaked only if runs of words from both their question and their answer stand in
+the document.
+
+Words compare without capitals and punctuation, so a copy in other capitals or stripped of
+punctuation is found too.
 
 A benchmark of any size works: its items are indexed in blocks of INDEX_ITEMS, and the
 documents are read once per block.
@@ -20,6 +24,7 @@ documents are read once per block.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -30,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm.blocks import Block, Words, find_words, text_blocks, to_block, word_hashes
+from loanbook.llm.blocks import Block, Words, find_words, folding, text_blocks, to_block, word_hashes
 
 INDEX_ITEMS = 20_000
 PASSAGE_WORDS = 100
@@ -42,18 +47,24 @@ RUN_WORDS = 3
 K1, B = 1.2, 0.75
 MAX_BLOCK = 32
 
+_FOLD = folding(string.punctuation)
+
 
 @dataclass
 class ItemIndex:
-    """Postings of term t are items[start[t]:start[t + 1]] with the impacts beside them.
+    """Term t has the posting blocks start[t] to start[t + 1]; block b lists the items
+    first[b] to first[b + 1], which lie in the item block of[b] and score at most bound[b].
 
-    Postings and bounds number the indexed parts; owner leads from them to ids and parts.
+    Items here are the indexed parts; owner leads from them to ids and parts.
     """
 
     ids: list
     owner: np.ndarray
     terms: np.ndarray
     start: np.ndarray
+    of: np.ndarray
+    first: np.ndarray
+    bound: np.ndarray
     items: np.ndarray
     impacts: np.ndarray
     rare: np.ndarray
@@ -61,6 +72,14 @@ class ItemIndex:
     parts: list[tuple[set, set]]
 
 
+def fold(block: Block) -> Block:
+    """The texts in lower case, Latin letters with accents too, and without punctuation."""
+    data = _FOLD[block.data]
+    accented = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)) + 1
+    data[accented] += 0x20
+    return Block(data, block.bounds)
+
+
 def _runs(words: list[bytes]) -> set:
     n = min(RUN_WORDS, len(words))
     return {tuple(words[i:i + n]) for i in range(len(words) - n + 1)} if n else set()
@@ -74,12 +93,13 @@ def _question_and_answer(text: str) -> tuple[set, set]:
     breaks = [i + 1 for i, w in enumerate(words) if w[-1:] in (b".", b"?", b"!", b":")
               and least <= i + 1 <= len(words) - least]
     cut = breaks[-1] if breaks else len(words) // 2
-    return _runs(words[:cut]), _runs(words[cut:])
+    sides = fold(to_block(pa.array([b" ".join(side).decode() for side in (words[:cut], words[cut:])])))
+    return _runs(sides.text(0).encode().split()), _runs(sides.text(1).encode().split())
 
 
 def build_index(items: list[tuple[object, str]]) -> ItemIndex:
     """Index (id, text) items; items without words can't leak and are never found."""
-    block = to_block(pa.array([t for _, t in items], pa.string()))
+    block = fold(to_block(pa.array([t for _, t in items], pa.string())))
     words = find_words(block)
     item = np.repeat(np.arange(len(items)), words.counts)
     n_parts = np.maximum(1, -(-words.counts // PASSAGE_WORDS))
@@ -106,17 +126,40 @@ def build_index(items: list[tuple[object, str]]) -> ItemIndex:
             so_far[part[group]] -= impacts[group]
             break
         rare[term[group]] = False
-    edges = np.arange(0, len(owners), MAX_BLOCK)
-    bound = np.repeat(np.maximum.reduceat(so_far, edges), MAX_BLOCK)[:len(owners)]
-    return ItemIndex([i for i, _ in items], owners, terms, np.searchsorted(term, np.arange(len(terms) + 1)),
-                     part, impacts, rare, bound, [_question_and_answer(t or "") for _, t in items])
+    frequent = np.maximum.reduceat(so_far, np.arange(0, len(owners), MAX_BLOCK))
+    blocks, first = np.unique(term * len(frequent) + part // MAX_BLOCK, return_index=True)
+    return ItemIndex(
+        [i for i, _ in items], owners, terms, np.searchsorted(blocks, np.arange(len(terms) + 1) * len(frequent)),
+        blocks % len(frequent), np.append(first, len(part)), np.maximum.reduceat(impacts, first), part, impacts, rare, frequent,
+        [_question_and_answer(t or "") for _, t in items])
 
 
-def _postings(index: ItemIndex, passage: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(passage, part) keys and impacts of all postings of the given passages' terms."""
-    counts = index.start[term + 1] - index.start[term]
-    at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(index.start[term], counts)
-    return np.repeat(passage, counts) * len(index.owner) + index.items[at], index.impacts[at]
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in each range, with the number of the range before each."""
+    counts = ends - starts
+    return np.repeat(np.arange(len(counts)), counts), np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts - starts, counts)
+
+
+def score_passages(index: ItemIndex, passage: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(passage, item, score) of every item that reaches THRESHOLD in a passage, given the
+    passage and term of each different term of each passage."""
+    n_blocks = len(index.frequent_bound)
+
+    def posting_blocks(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        owner, block = _ranges(index.start[term[pairs]], index.start[term[pairs] + 1])
+        return passage[pairs][owner] * n_blocks + index.of[block], block
+
+    keys, block = posting_blocks(np.flatnonzero(index.rare[term]))
+    tried, inverse = np.unique(keys, return_inverse=True)
+    hopeful = tried[np.bincount(inverse, index.bound[block], len(tried)) + index.frequent_bound[tried % n_blocks] >= THRESHOLD - 1e-9]
+    keys, block = posting_blocks(np.flatnonzero(np.isin(passage, hopeful // n_blocks)))
+    open_ = np.isin(keys, hopeful)
+    keys, block = keys[open_], block[open_]
+    owner, at = _ranges(index.first[block], index.first[block + 1])
+    hits, inverse = np.unique(keys[owner] // n_blocks * len(index.owner) + index.items[at], return_inverse=True)
+    scores = np.bincount(inverse, index.impacts[at], len(hits))
+    found = scores >= THRESHOLD - 1e-9
+    return hits[found] // len(index.owner), hits[found] % len(index.owner), scores[found]
 
 
 def search(index: ItemIndex, block: Block, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -134,24 +177,9 @@ def search(index: ItemIndex, block: Block, words: Words) -> tuple[np.ndarray, np
     half = base[text] + (known - words.first[text]) // (PASSAGE_WORDS // 2)
     n_terms = len(index.terms)
     pairs = np.unique(np.concatenate([half, half - 1]) * n_terms + np.tile(place[known], 2))
-    passage, term = pairs // n_terms, pairs % n_terms
-
-    rare = index.rare[term]
-    keys, impacts = _postings(index, passage[rare], term[rare])
-    tried, inverse = np.unique(keys, return_inverse=True)
-    scores = np.bincount(inverse, impacts, len(tried))
-    hopeful = scores + index.frequent_bound[tried % len(index.owner)] >= THRESHOLD
-    tried, scores = tried[hopeful], scores[hopeful]
-    wanted = ~rare & np.isin(passage, tried // len(index.owner))
-    keys, impacts = _postings(index, passage[wanted], term[wanted])
-    if len(tried):
-        at = np.minimum(np.searchsorted(tried, keys), len(tried) - 1)
-        same = tried[at] == keys
-        scores += np.bincount(at[same], impacts[same], len(tried))
-    found = scores >= THRESHOLD - 1e-9
-    tried, scores = tried[found], scores[found]
-    text = np.searchsorted(base - 1, tried // len(index.owner), "right") - 1
-    keys, inverse = np.unique(text * len(index.ids) + index.owner[tried % len(index.owner)], return_inverse=True)
+    passage, item, scores = score_passages(index, pairs // n_terms, pairs % n_terms)
+    text = np.searchsorted(base - 1, passage, "right") - 1
+    keys, inverse = np.unique(text * len(index.ids) + index.owner[item], return_inverse=True)
     best = np.zeros(len(keys))
     np.maximum.at(best, inverse, scores)
     return keys // len(index.ids), keys % len(index.ids), best
@@ -159,6 +187,7 @@ def search(index: ItemIndex, block: Block, words: Words) -> tuple[np.ndarray, np
 
 def leaks_in_block(index: ItemIndex, block: Block) -> list[tuple[int, int, float, float, float]]:
     """(text, item, score, question overlap, answer overlap) of each leak."""
+    block = fold(block)
     leaks, runs, last = [], set(), -1
     for text, item, score in zip(*search(index, block, find_words(block)), strict=True):
         if text != last:
@@ -172,7 +201,7 @@ def leaks_in_block(index: ItemIndex, block: Block) -> list[tuple[int, int, float
 def _indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
     """Indexes of INDEX_ITEMS items each, so that what tasks are sent stays bounded."""
     items = ((r.item_id, r.text) for r in benchmark.select("item_id", "text").toLocalIterator())
-    for part in batched((i for i in items if i[1] and i[1].encode().split()), INDEX_ITEMS):
+    for part in batched((i for i in items if fold(to_block(pa.array([i[1]], pa.string()))).text(0).strip()), INDEX_ITEMS):
         yield build_index(list(part))
 
 
@@ -206,7 +235,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """docs without those that contain a benchmark item."""
+    """docs without those that contain a benchmark item. Null and empty texts contain none."""
     def clean(index: ItemIndex, kept: DataFrame) -> DataFrame:
         sent = kept.sparkSession.sparkContext.broadcast(index)
 

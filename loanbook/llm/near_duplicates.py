@@ -12,9 +12,10 @@ Identical texts are folded first. Texts that agree in a band are compared with t
 the least id first, so a group of n near copies costs about n comparisons. A band can also
 throw together texts that merely share a frequent passage; pairs of bands, which tell such
 texts apart, therefore form groups of their own. Texts of a band that are still in different
-groups are then compared with each other, first with a few and at last with all, so in the
-end any two texts that agree in a band are in one group or known to be unlike. A sketch of
-the weights, which bounds the similarity from above, spares most of these comparisons.
+groups then meet in pieces of the band, where they are compared until any two of them are in
+one group or known to be unlike. A piece returns only the links that join groups. A sketch of
+the weights, which bounds the similarity from above, spares most of these comparisons and
+tells which texts have to be sent to a piece at all.
 """
 
 from __future__ import annotations
@@ -42,9 +43,6 @@ PIECE_PAIRS = 256
 
 #: Texts of a band are paired in pieces of about so many.
 PIECE_TEXTS = 256
-#: How many possible partners a text is compared with in each piece, round by round; at
-#: last with all.
-PARTNERS = (4, None)
 
 #: A text's weights are summed in this many buckets of hashed shingles.
 SKETCH = 64
@@ -185,37 +183,87 @@ def _verified(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFra
         compare, "a long, b long")
 
 
-def _possible_pairs(banded: DataFrame, sketches: DataFrame, groups: DataFrame, most: int | None) -> DataFrame:
-    """Pairs (a, b), b < a, of texts that share a band, are in different groups and may be
-    similar by their sketches: of each text and piece the `most` least b, or all."""
-    def pair(piece: pa.Table) -> pa.Table:
-        piece = piece.sort_by("text_id")
-        ids, group, part = (piece.column(c).to_numpy() for c in ("text_id", "group", "part"))
-        sketch = np.frombuffer(b"".join(piece.column("sketch").to_pylist()), np.float32).reshape(-1, SKETCH)
-        total = sketch.sum(1)
-        across = piece.column("low")[0].as_py() != piece.column("high")[0].as_py()
-        a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for i in range(1, len(ids)):
-            other = np.flatnonzero((group[:i] != group[i]) & ((part[:i] != part[i]) | (not across)))
-            common = np.minimum(sketch[other], sketch[i]).sum(1)
-            both = total[other] + total[i]
-            near = other[common >= (SIMILARITY / (1 + SIMILARITY) - 1e-4) * both][:most]
-            a.append(np.full(len(near), ids[i]))
-            b.append(ids[near])
-        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
-
-    members = banded.join(groups, banded.text_id == groups.id, "left").select(
-        "band", "text_id", F.coalesce("component", "text_id").alias("group"))
-    mixed = members.groupBy("band").agg(
+class _Crowd:
+    """The texts of a piece of a band, with what tells which of them are worth comparing.
+
+    Texts that agree in an earlier band as well are compared there, and texts that are in one
+    group already needn't be compared at all.
+    """
+
+    def __init__(self, rows: pa.Table):
+        self.ids, self.group, part = (rows.column(c).to_numpy().copy() for c in ("text_id", "group", "part"))
+        self.part = part if rows.column("low")[0].as_py() != rows.column("high")[0].as_py() else None
+        self.earlier = rows.column("bands").combine_chunks().flatten().to_numpy().reshape(-1, BANDS)[:, :rows.column("number")[0].as_py()]
+        self.sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.float32).reshape(-1, SKETCH)
+        self.total = self.sketch.sum(1)
+
+    def rivals(self, i: int) -> np.ndarray:
+        """The texts before text i that may be similar to it by their sketches."""
+        apart = self.group[:i] != self.group[i]
+        if self.part is not None:
+            apart &= self.part[:i] != self.part[i]
+        other = np.flatnonzero(apart)
+        other = other[~(self.earlier[other] == self.earlier[i]).any(1)]
+        common = np.minimum(self.sketch[other], self.sketch[i]).sum(1)
+        return other[common >= (SIMILARITY / (1 + SIMILARITY) - 1e-4) * (self.total[other] + self.total[i])]
+
+
+def _with_rivals(rows: pa.Table) -> pa.Table:
+    """The texts of a piece that have a rival in it."""
+    crowd = _Crowd(rows)
+    found = np.zeros(len(rows), bool)
+    for i in range(1, len(rows)):
+        if len(rivals := crowd.rivals(i)):
+            found[i] = found[rivals] = True
+    return rows.filter(pa.array(found))
+
+
+def _compare_rivals(rows: pa.Table, rarity: np.ndarray) -> pa.Table:
+    """Links (a, b) between groups of a piece, no more than it takes to connect them."""
+    crowd = _Crowd(rows)
+    text, hashes, weights = shingles(to_block(rows.column("text").combine_chunks()), rarity)
+    order = np.lexsort((hashes, text))
+    hashes, weights, first = hashes[order], weights[order], np.searchsorted(text[order], np.arange(len(rows) + 1))
+    total = np.bincount(text[order], weights, len(rows))
+    links = []
+    for i in range(1, len(rows)):
+        rivals = crowd.rivals(i)
+        if not len(rivals):
+            continue
+        own, own_weights = hashes[first[i]:first[i + 1]], weights[first[i]:first[i + 1]]
+        at = np.concatenate([np.arange(first[j], first[j + 1]) for j in rivals])
+        owner = np.repeat(np.arange(len(rivals)), first[rivals + 1] - first[rivals])
+        place = np.minimum(np.searchsorted(own, hashes[at]), len(own) - 1)
+        shared = own[place] == hashes[at]
+        common = np.bincount(owner[shared], np.minimum(own_weights[place], weights[at])[shared], len(rivals))
+        near = rivals[common >= SIMILARITY * (total[i] + total[rivals] - common) - 1e-9]
+        joined, one = np.unique(crowd.group[near], return_index=True)
+        links += [(crowd.ids[i], crowd.ids[j]) for j in near[one]]
+        crowd.group[np.isin(crowd.group, joined)] = crowd.group[i]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
+def _links_between_groups(copies: DataFrame, groups: DataFrame, texts: DataFrame, rarity: np.ndarray, scratch: Scratch) -> DataFrame:
+    """Links (a, b) that connect all similar texts which share a band but not yet a group."""
+    members = copies.join(groups, copies.text_id == groups.id, "left").select(
+        "text_id", F.coalesce("component", "text_id").alias("group"), "bands", "sketch")
+    banded = members.select("text_id", "group", F.posexplode("bands").alias("number", "band"))
+    mixed = banded.groupBy("band").agg(
         F.min("group").alias("first"), F.max("group").alias("last"),
         F.ceil(F.count(F.lit(1)) / PIECE_TEXTS).cast("int").alias("parts")).where("first < last")
     # Every two parts of a band meet in one piece, and each part meets itself.
-    part = F.pmod(F.xxhash64("text_id"), "parts").cast("int")
-    dealt = members.join(mixed.select("band", "parts"), "band").withColumn("part", part).join(sketches, "text_id").select(
-        "*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("with"))
-    return (dealt.select("band", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"),
-                         "part", "text_id", "group", "sketch")
-            .groupBy("band", "low", "high").applyInArrow(pair, "a long, b long").distinct())
+    dealt = banded.join(mixed.select("band", "parts"), "band").withColumn(
+        "part", F.pmod(F.xxhash64("text_id"), "parts").cast("int")).select(
+            "*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("with"))
+    piece = ["band", "low", "high"]
+    crowds = dealt.select("band", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"),
+                          "number", "part", "text_id", "group").join(members.drop("group"), "text_id")
+    crowds = crowds.select(*piece, "number", "part", "text_id", "group", "bands", "sketch")
+    rivals = scratch.write(crowds.groupBy(*piece).applyInArrow(_with_rivals, crowds.schema), "rivals")
+    texts = texts.select(F.col("doc_id").alias("text_id"), "text").hint("merge")
+    return rivals.join(texts, "text_id").groupBy(*piece).applyInArrow(
+        lambda rows: _compare_rivals(rows, rarity), "a long, b long")
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -236,16 +284,14 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     leaders = banded.groupBy("band").agg(F.min("text_id").alias("leader"), F.max("text_id").alias("last")).where("leader < last")
     pairs = scratch.write(banded.join(leaders, "band").where("text_id != leader").select(
         F.col("text_id").alias("a"), F.col("leader").alias("b")).distinct(), "pairs")
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # The compared ids are as many as the documents with copies, so this join shuffles too.
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge")
     texts = scratch.write(docs.select("doc_id", "text").join(compared, "doc_id"), "compared")
     links = scratch.write(_verified(pairs, texts, rarity), "links")
     groups = connected_components(links, scratch.part("groups"))
-    for number, most in enumerate(PARTNERS):
-        possible = _possible_pairs(banded, copies.select("text_id", "sketch"), groups, most)
-        more = scratch.write(possible.join(pairs, ["a", "b"], "left_anti"), f"pairs-{number}")
-        links = links.union(scratch.write(_verified(more, texts, rarity), f"links-{number}"))
-        pairs = pairs.union(more)
-        groups = connected_components(links, scratch.part(f"groups-{number}"))
+    more = scratch.write(_links_between_groups(copies, groups, texts, rarity, scratch), "links-between-groups")
+    if not more.isEmpty():
+        groups = connected_components(links.union(more), scratch.part("joined-groups"))
     members = signatures.select("doc_id", "digest").join(copies.select("digest", "text_id"), "digest")
     members = members.join(groups, members.text_id == groups.id, "left").select(
         "doc_id", "text_id", F.coalesce("component", "text_id").alias("group_id"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm.store import Scratch
+from loanbook.llm.store import Scratch, free_prefix
 
 # Each pattern can only start where a run of its characters starts or where the match
 # before ended, and never gives characters back, so the time stays linear on any text.
@@ -160,11 +160,14 @@ def summarise_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def redact_personal_data(docs: DataFrame) -> DataFrame:
-    """docs with every span replaced by its kind, as in [EMAIL], and n_chars counted anew."""
+    """docs with every span replaced by its kind, as in [EMAIL], and n_chars counted anew.
+    Null and empty texts stay as they are."""
+    own = free_prefix(docs.columns, "redaction_")
+    found_in, found_spans, redacted_text = f"{own}of", f"{own}spans", f"{own}text"
     spans = find_personal_data(docs).select(
-        F.col("doc_id").alias("found_in"),
+        F.col("doc_id").alias(found_in),
         F.array_sort(F.transform(F.concat("base", "discovered"), lambda s: F.struct(
-            s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))).alias("found_spans"))
+            s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))).alias(found_spans))
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
 
     def cut(begin: Column, end: Column) -> Column:
@@ -177,12 +180,12 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
                 state["out"]).alias("out"))
 
     length = F.length("text").cast("long")
-    redacted = F.aggregate("found_spans", start, add, lambda s: F.concat(s["out"], cut(s["at"], F.greatest(length, s["at"]))))
-    joined = docs.join(spans.where(F.size("found_spans") > 0), docs["doc_id"] == spans["found_in"], "left")
-    redacted = joined.withColumn("redacted_text", F.when(F.size("found_spans") > 0, redacted))
-    columns = {"text": F.coalesce("redacted_text", "text").alias("text")}
+    redacted = F.aggregate(found_spans, start, add, lambda s: F.concat(s["out"], cut(s["at"], F.greatest(length, s["at"]))))
+    joined = docs.join(spans.where(F.size(found_spans) > 0), docs["doc_id"] == spans[found_in], "left")
+    redacted = joined.withColumn(redacted_text, F.when(F.size(found_spans) > 0, redacted))
+    columns = {"text": F.coalesce(redacted_text, "text").alias("text")}
     if "n_chars" in docs.columns:
-        columns["n_chars"] = F.coalesce(F.length("redacted_text"), "n_chars").cast(
+        columns["n_chars"] = F.coalesce(F.length(redacted_text), "n_chars").cast(
             docs.schema["n_chars"].dataType).alias("n_chars")
     return redacted.select(*(columns.get(c, F.col(c)) for c in docs.columns))
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from loanbook.llm.blocks import (
     IS_SPACE, Block, SpanHasher, Words, byte_values, find_words, mix, text_blocks, window_starts,
     word_hashes)
-from loanbook.llm.store import Scratch
+from loanbook.llm.store import Scratch, free_prefix
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -265,16 +265,17 @@ def estimate_groups(counts: DataFrame) -> DataFrame:
 
 def judge(counts: DataFrame, groups: DataFrame, prefix: str = "") -> DataFrame:
     """counts with base_failed, distance and kept."""
-    groups = groups.select(*(F.col(c).alias(f"group_{c}") for c in groups.columns))
-    away = [v - F.col(f"group_c{i}") for i, v in enumerate(_vector(prefix))]
-    square = sum(F.col(f"group_p{i}_{j}") * away[i] * away[j] for i, j in PAIRS)
+    of = free_prefix(counts.columns, "group_")
+    groups = groups.select(*(F.col(c).alias(f"{of}{c}") for c in groups.columns))
+    away = [v - F.col(f"{of}c{i}") for i, v in enumerate(_vector(prefix))]
+    square = sum(F.col(f"{of}p{i}_{j}") * away[i] * away[j] for i, j in PAIRS)
     # Adds the sampling variance of the word length to its place in the covariance (a rank-one
     # update of the inverse); the shares get no such allowance.
     variance = WORD_VARIANCE / F.greatest(F.lit(1), F.col(prefix + "n_words"))
-    along = sum(F.col(f"group_p0_{j}") * away[j] / (1 if j == 0 else 2) for j in range(SIZE))
-    square = square - variance * along * along / (1 + variance * F.col("group_p0_0"))
-    joined = counts.join(groups, F.col("lang").eqNullSafe(F.col("group_lang"))
-                         & F.col("source").eqNullSafe(F.col("group_source")), "left")
+    along = sum(F.col(f"{of}p0_{j}") * away[j] / (1 if j == 0 else 2) for j in range(SIZE))
+    square = square - variance * along * along / (1 + variance * F.col(f"{of}p0_0"))
+    joined = counts.join(groups, F.col("lang").eqNullSafe(F.col(f"{of}lang"))
+                         & F.col("source").eqNullSafe(F.col(f"{of}source")), "left")
     return (joined.withColumn(prefix + "base_failed", _base_failed(prefix))
             .withColumn(prefix + "distance", F.sqrt(F.greatest(F.lit(0.0), square)))
             .withColumn(prefix + "kept", ~F.col(prefix + "base_failed")
@@ -296,11 +297,12 @@ def assess_quality(docs: DataFrame) -> DataFrame:
 
 
 def keep_sound_documents(docs: DataFrame) -> DataFrame:
-    """The documents that assess_quality keeps, with their columns unchanged."""
+    """The documents that assess_quality keeps, with their columns unchanged. Null and empty
+    texts go."""
     scratch = Scratch(docs.sparkSession, "quality")
     counts = scratch.write(with_counts(docs, ["doc_id", "lang", "source"]), "counts")
     groups = scratch.write(estimate_groups(counts), "groups")
-    prefix = "quality_rule_"
+    prefix = free_prefix(docs.columns, "quality_rule_")
     return judge(with_counts(docs, docs.columns, prefix), groups, prefix).where(
         F.col(prefix + "kept")).select(*docs.columns)
 

@@ -6,13 +6,20 @@ models learn how characters follow each other, one from labelled secrets and one
 labelled ordinary identifiers. A long string is a secret if the first model explains it
 better, by the log-likelihood ratio per character.
 
+Unless a caller has labelled strings, the secrets to learn from are drawn at random from the
+alphabets that keys are written in, and the ordinary identifiers are put together from words of
+the documents, dates and numbers, as file names, paths and references are.
+
 Positions count code points from 0, ends excluded.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,6 +45,15 @@ TRAINING_ROWS = 20_000
 #: Share of ordinary identifiers that may score above the cut-off.
 FALSE_ALARMS = 0.001
 
+#: The alphabets that random keys are written in.
+ALPHABETS = [
+    "0123456789abcdef", "0123456789ABCDEF", string.ascii_lowercase + string.digits, string.ascii_uppercase + string.digits,
+    string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/", string.ascii_letters + string.digits + "-_"]
+#: Generated strings of each label.
+GENERATED = 7_000
+#: Ordinary identifiers are made of the words of so many documents, the same ones each time.
+WORD_DOCUMENTS = 2_000
+
 SPANS = "array<struct<start: int, end: int, kind: int, value: string>>"
 
 
@@ -50,16 +66,22 @@ def find_in_block(block: Block) -> list[list[tuple[int, int, int, str]]]:
         if any(w.encode() in folded for w in ASSIGN_WORDS):
             spans += [(*m.span(), 0, m[1]) for m in ASSIGN.finditer(raw.decode()) if len(m[1]) >= 6]
     words, before = find_words(block), characters_before(block)
+    others: list[list] = [[] for _ in found]
     for j in np.flatnonzero(words.ends - words.starts >= LEAST_BYTES):
         word = block.data[words.starts[j]:words.ends[j]].tobytes()
         i = np.searchsorted(words.first, j, "right") - 1
         for kind, pattern in ((1, ACCESS), (2, HEX), (3, CANDIDATE)):
             for m in pattern.finditer(word):
                 start = int(before[words.starts[j] + m.start()] - before[block.bounds[i]])
-                end = start + len(m[0])
-                if kind < 3 or not any(s < end and start < e for s, e, k, _ in found[i] if k < 3):
-                    found[i].append((start, end, kind, m[0].decode()))
-    return [sorted(spans) for spans in found]
+                (found if kind < 3 else others)[i].append((start, start + len(m[0]), kind, m[0].decode()))
+    return [sorted(spans + _outside(more, spans)) for spans, more in zip(found, others)]
+
+
+def _outside(spans: list[tuple], known: list[tuple]) -> list[tuple]:
+    """The spans that overlap none of the known ones."""
+    ends, starts = sorted(end for _, end, *_ in known), sorted(start for start, *_ in known)
+    # As many known spans end before this one starts as don't start after it ends.
+    return [s for s in spans if bisect_left(ends, s[0] + 1) == bisect_left(starts, s[1])]
 
 
 def _find(docs: DataFrame) -> DataFrame:
@@ -98,12 +120,32 @@ class RandomnessModel:
         return self.score(text) > self.cutoff
 
 
-def labelled_strings(found: DataFrame) -> DataFrame:
-    """(value, secret): strings in the known formats are secrets; long strings of letters
-    alone, or of letters joined by - and _, are ordinary identifiers."""
-    spans = found.select(F.explode("spans").alias("s")).select("s.*")
-    ordinary = (F.col("kind") == 3) & F.col("value").rlike("^[A-Za-z_-]+$")
-    return spans.where((F.col("kind") < 3) | ordinary).select("value", (F.col("kind") < 3).alias("secret")).distinct()
+def generated_secrets(seed: int = 0) -> list[str]:
+    """Random strings of several alphabets and lengths."""
+    rnd = random.Random(seed)
+    return ["".join(rnd.choices(ALPHABETS[i % len(ALPHABETS)], k=rnd.randint(20, 64))) for i in range(GENERATED)]
+
+
+def generated_identifiers(words: list[str], seed: int = 0) -> list[str]:
+    """Long identifiers put together from words, dates and numbers."""
+    rnd = random.Random(seed)
+    styles = [str.lower, str.lower, str.lower, str.upper, str.capitalize]
+    out = []
+    while words and len(out) < GENERATED:
+        join, style, name = rnd.choice(["-", "_", "/", "-", "_", ""]), rnd.choice(styles), []
+        while len(join.join(name)) < 20:
+            number = rnd.choice([f"{rnd.randint(1990, 2030)}", f"{rnd.randint(1, 12):02}{join}{rnd.randint(1, 28):02}",
+                                 f"{rnd.randint(0, 999_999):06}", f"v{rnd.randint(1, 20)}"])
+            name.append(number if rnd.random() < 0.2 and join else (str.capitalize if not join else style)(rnd.choice(words)))
+        out.append(join.join(name))
+    return out
+
+
+def sample_words(docs: DataFrame) -> list[str]:
+    """The different words of plain letters in WORD_DOCUMENTS documents."""
+    sample = docs.select("text", F.xxhash64("doc_id", "text").alias("draw")).orderBy("draw").limit(WORD_DOCUMENTS)
+    words = sample.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z]{3,14}"), F.lit(0))).alias("word"))
+    return sorted(r.word for r in words.select(F.lower("word").alias("word")).distinct().collect())
 
 
 def train(labelled: DataFrame) -> RandomnessModel | None:
@@ -116,13 +158,17 @@ def train(labelled: DataFrame) -> RandomnessModel | None:
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """One row per document: doc_id, n_assign, n_access, n_hex, n_random, base_sha256, spans.
 
-    labelled has (value, secret) strings to learn from; without it they are taken from the
-    documents. base_sha256 digests the spans of the three formats, spans lists all as
+    labelled has (value, secret) strings to learn from; without it they are generated, the
+    ordinary ones from the words of the documents. base_sha256 digests the spans of the three formats, spans lists all as
     kind:start:end. Null and empty texts have none. Where the labelled strings lack either
-    label, only the three formats are reported.
+    label, or the documents have no words, only the three formats are reported.
     """
     found = Scratch(docs.sparkSession, "secrets").write(_find(docs), "found")
-    model = train(labelled_strings(found) if labelled is None else labelled)
+    if labelled is None:
+        words = sample_words(docs)
+        model = RandomnessModel(generated_secrets(), generated_identifiers(words)) if words else None
+    else:
+        model = train(labelled)
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:

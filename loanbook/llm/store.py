@@ -13,6 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from loanbook.session import checkpoint_dir
 
 
+def free_prefix(columns: list[str], wanted: str) -> str:
+    """The prefix, made longer until no column starts with it, so that columns an operator
+    adds for a while don't clash with those of its input."""
+    while any(c.lower().startswith(wanted.lower()) for c in columns):
+        wanted += "_"
+    return wanted
+
+
 class Scratch:
     """The intermediate tables of one run of an operator."""
 

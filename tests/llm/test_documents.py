@@ -1,6 +1,9 @@
 """Quality, near duplicates, grades and source mixing on made-up documents."""
 
+import itertools
+import math
 import random
+from collections import Counter
 
 from loanbook.llm.graded_quality import grade_documents
 from loanbook.llm.mixing import MOST_COPIES, apportion, mix_sources
@@ -22,6 +25,8 @@ def test_quality_counts_and_outliers(spark):
     kept = keep_sound_documents(docs)
     assert {r.doc_id for r in kept.collect()} == {k for k, r in out.items() if r.kept} and kept.columns == docs.columns
     assert assess_quality(docs.limit(0)).count() == 0
+    clashing = docs.withColumnsRenamed({"anchor": "group_lang", "n_words": "quality_rule_kept"})
+    assert keep_sound_documents(clashing).columns == clashing.columns
 
 
 def test_short_texts_get_no_allowance_for_symbols(spark):
@@ -63,6 +68,44 @@ def test_near_duplicates_on_a_common_template(spark):
     assert [i for i in range(300) if (out[i], out[1000 + i]) != (i, i)] == []
 
 
+def weighted_similarity(texts: dict[int, str]):
+    """Weighted Jaccard similarity of five-word shingles, weighed by count and mean word rarity."""
+    documents = Counter(w for t in texts.values() for w in set(t.split()))
+    rarity = {w: math.log((1 + len(texts)) / (1 + n)) + 1 for w, n in documents.items()}
+    sets = {}
+    for i, text in texts.items():
+        parts = text.split()
+        counts = Counter(tuple(parts[k:k + 5]) for k in range(len(parts) - 4))
+        sets[i] = {s: n * sum(rarity[w] for w in s) / 5 for s, n in counts.items()}
+
+    def similarity(a: int, b: int) -> float:
+        common = sum(min(w, sets[b].get(s, 0)) for s, w in sets[a].items())
+        return common / (sum(sets[a].values()) + sum(sets[b].values()) - common)
+    return similarity
+
+
+def test_near_duplicates_match_exact_similarities(spark):
+    """Families of texts with more and more changed words, half of them on common templates."""
+    rnd, texts = random.Random(4), {}
+    for family in range(90):
+        base = (words(family % 3, 300).split() if family % 2 else []) + words(100 + family, 60 + 2 * family).split()
+        for k in range(5):
+            texts[10 * family + k] = " ".join(base)
+            for _ in range(max(1, len(base) // 90)):
+                base[rnd.randrange(len(base))] = f"new{rnd.random()}"
+    similarity = weighted_similarity(texts)
+    similar = [(a, b) for a, b in itertools.combinations(texts, 2) if (a % 20 >= 10 and b % 20 >= 10 or a // 10 == b // 10) and similarity(a, b) >= 0.8]
+    out = {r.doc_id: r.group_id for r in group_near_duplicates(frame(spark, texts)).collect()}
+    assert len(similar) > 300 and sum(out[a] == out[b] for a, b in similar) >= 0.95 * len(similar)
+    # No group holds texts that links of nearly that similarity don't connect.
+    label = {i: i for i in texts}
+    for _ in range(12):
+        for a, b in itertools.combinations(texts, 2):
+            if out[a] == out[b] and label[a] != label[b] and similarity(a, b) >= 0.79:
+                label[a] = label[b] = min(label[a], label[b])
+    assert all(label[i] == out[i] for i in texts)
+
+
 def test_grades_on_held_out_documents(spark):
     rnd = random.Random(5)
     texts, grades, vocabulary = {}, {}, words(0, 200).split()
