@@ -38,8 +38,10 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Share out the training mix among the sources."""
-    return mix_sources(docs)
+    """Share out the training mix among the sources: the documents, with the number of words
+    that the mix takes of each in `taken`."""
+    taken = mix_sources(docs).select("doc_id", "taken").hint("merge")
+    return docs.drop("taken").join(taken, "doc_id")
 
 
 STAGES = [
