@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.llm.blocks import (
     Block, SpanHasher, characters_before, find_words, folding, text_blocks, to_block, window_starts, word_hashes)
-from loanbook.llm.license_texts import NOTICES
+from loanbook.llm.license_texts import EXACT_NOTICES, NOTICES
 
 RUN_WORDS = 3
 WINNOW = 2
@@ -44,9 +44,13 @@ def align(notice: np.ndarray, text: np.ndarray, diagonal: int) -> tuple[int, int
 
 
 class NoticeIndex:
-    """Inverted index from fingerprints to (notice, word position)."""
+    """Inverted index from fingerprints to (notice, word position).
 
-    def __init__(self, notices: list[tuple[str, str]]):
+    A notice counts with MIN_COVERAGE of its words, an exact one with all of them in a row."""
+
+    def __init__(self, notices: list[tuple[str, str]], exact: list[tuple[str, str]] = ()):
+        self.first_exact = len(notices)
+        notices = [*notices, *exact]
         self.names = [name for name, _ in notices]
         block = to_block(pa.array([text for _, text in notices]))
         folded = Block(_FOLD[block.data], block.bounds)
@@ -83,6 +87,12 @@ class NoticeIndex:
                 number, place = self.postings[posting]
                 notice = self.notices[number]
                 origin = int(at[hit]) - place
+                if number >= self.first_exact:
+                    span = hashes[max(origin, 0):min(origin + len(notice), int(words.first[text + 1]))]
+                    if origin >= words.first[text] and np.array_equal(span, notice) and (text, number, origin) not in seen:
+                        seen.add((text, number, origin))
+                        found.append((text, -len(notice), 1.0, origin, origin + len(notice), number))
+                    continue
                 done = matched_to.get((text, number), int(words.first[text]))
                 if at[hit] < done or (text, number, origin) in seen:
                     continue
@@ -114,7 +124,7 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None)
     count code points from 0, end excluded. Null and empty texts hold none. notices are
     (license, text) pairs, by default those of license_texts.
     """
-    index = NoticeIndex(NOTICES if notices is None else notices)
+    index = NoticeIndex(NOTICES, EXACT_NOTICES) if notices is None else NoticeIndex(notices)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in text_blocks(batches):

@@ -27,15 +27,18 @@ PATTERNS = {
 }
 KINDS = list(PATTERNS)
 
-#: What may be an identifier: a word of at least five characters that has digits, after at
-#: most four letters.
-CANDIDATE = r"\b[A-Za-z]{0,4}+-?[0-9](?:[A-Za-z0-9]|[./-](?=[A-Za-z0-9])){4,}+"
+#: What may be an identifier: at least five characters that have digits, after at most four
+#: letters. It may be written in groups with single spaces between them, if each group has
+#: digits; a single capital may follow.
+CANDIDATE = (r"\b(?:[A-Za-z]{1,4}+[\x20-]?)?+[0-9](?:[A-Za-z0-9]|[./-](?=[A-Za-z0-9])|\x20(?=[A-Za-z]{0,2}[0-9])){4,}+"
+             r"(?:\x20[A-Z]\b)?+")
 CONTEXT = "context"
 
 ROUNDS = 3
-#: A pattern must introduce this many different identifiers, with this mean confidence.
-MIN_INSTANCES = 3
-MIN_CONFIDENCE = 0.7
+#: A pattern must introduce this many different identifiers, with this mean confidence. The
+#: last word alone says less than the last two words, so it must hold for more of them.
+MIN_INSTANCES, MIN_INSTANCES_OF_A_WORD = 3, 8
+MIN_CONFIDENCE, MIN_CONFIDENCE_OF_A_WORD = 0.7, 0.9
 
 SPAN = "struct<kind: string, start: bigint, end: bigint, value: string>"
 
@@ -108,23 +111,32 @@ def find_spans(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", placed(F.col("base")).alias("base"), placed(other).alias("other"))
 
 
+def _patterns(context: Column) -> Column:
+    """The last two words before a span and the last one alone; none at the start of a text."""
+    words = F.filter(F.split(context, r"\s+"), lambda w: w != "")
+    return F.filter(F.array_distinct(F.array(F.array_join(words, " "), F.coalesce(F.try_element_at(words, F.lit(-1)), F.lit("")))),
+                    lambda p: p != "")
+
+
 def confident_patterns(spans: DataFrame) -> DataFrame:
     """The contexts that mostly introduce personal data, with their confidence.
 
     An identifier counts once per context, so copies of a document add nothing.
     """
-    edges = (spans.select(F.explode(F.concat("base", "other")).alias("s")).where("s.context != ''")
-             .groupBy("s.context", "s.value").agg(F.max((F.col("s.kind") != CONTEXT).cast("double")).alias("seed")))
+    edges = (spans.select(F.explode(F.concat("base", "other")).alias("s"))
+             .select(F.explode(_patterns(F.col("s.context"))).alias("context"), "s.value", "s.kind")
+             .groupBy("context", "value").agg(F.max((F.col("kind") != CONTEXT).cast("double")).alias("seed")))
+    one_word = ~F.col("context").contains(" ")
     scored = edges.withColumn("confidence", F.col("seed"))
     for _ in range(ROUNDS):
         patterns = scored.groupBy("context").agg(
             F.avg("confidence").alias("strength"), F.count(F.lit(1)).alias("instances"))
-        patterns = patterns.where(F.col("instances") >= MIN_INSTANCES)
+        patterns = patterns.where(F.col("instances") >= F.when(one_word, MIN_INSTANCES_OF_A_WORD).otherwise(MIN_INSTANCES))
         doubts = (edges.join(patterns, "context").groupBy("value")
                   .agg(F.product(1 - F.least(F.col("strength"), F.lit(0.99))).alias("doubt")))
         scored = edges.join(doubts, "value", "left").select(
             "context", "value", "seed", F.greatest("seed", 1 - F.coalesce("doubt", F.lit(1.0))).alias("confidence"))
-    return patterns.where(F.col("strength") >= MIN_CONFIDENCE)
+    return patterns.where(F.col("strength") >= F.when(one_word, MIN_CONFIDENCE_OF_A_WORD).otherwise(MIN_CONFIDENCE))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -135,8 +147,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "personal-data")
     found = scratch.write(find_spans(docs), "spans")
     edges = scratch.write(confident_patterns(found), "patterns").select("context")
-    discovered = (found.select("doc_id", F.explode("other").alias("span")).withColumn("context", F.col("span.context"))
-                  .join(edges, "context").groupBy("doc_id").agg(F.sort_array(F.collect_list(
+    discovered = (found.select("doc_id", F.explode("other").alias("span"))
+                  .select("doc_id", "span", F.explode(_patterns(F.col("span.context"))).alias("context"))
+                  .join(edges, "context").groupBy("doc_id").agg(F.sort_array(F.collect_set(
                       F.struct("span.start", "span.end", "span.value"))).alias("discovered")))
     named = F.transform("discovered", lambda s: F.struct(
         F.lit(CONTEXT).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value")))

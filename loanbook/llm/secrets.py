@@ -51,7 +51,7 @@ ALPHABETS = [
     string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/", string.ascii_letters + string.digits + "-_"]
 #: Generated strings of each label.
 GENERATED = 7_000
-#: Ordinary identifiers are made of the words of so many documents, the same ones each time.
+#: Ordinary identifiers are made of the words of about so many documents, the same ones each time.
 WORD_DOCUMENTS = 2_000
 
 SPANS = "array<struct<start: int, end: int, kind: int, value: string>>"
@@ -142,8 +142,9 @@ def generated_identifiers(words: list[str], seed: int = 0) -> list[str]:
 
 
 def sample_words(docs: DataFrame) -> list[str]:
-    """The different words of plain letters in WORD_DOCUMENTS documents."""
-    sample = docs.select("text", F.xxhash64("doc_id", "text").alias("draw")).orderBy("draw").limit(WORD_DOCUMENTS)
+    """The different words of plain letters in about WORD_DOCUMENTS documents."""
+    one_in = docs.count() // WORD_DOCUMENTS + 1
+    sample = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(one_in)) == 0)
     words = sample.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z]{3,14}"), F.lit(0))).alias("word"))
     return sorted(r.word for r in words.select(F.lower("word").alias("word")).distinct().collect())
 
