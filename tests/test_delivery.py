@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
 
 from loanbook import schema as S
 from loanbook.operators.current import CURRENT_ROWS_SQL
-from loanbook.plans import warehouse
+from loanbook.plans import ingest, warehouse
 from loanbook.plans.loan_history import COMPARED_COLUMNS, restatement_changes
 from loanbook.plans.warehouse import load_files, read_warehouse, refresh_dashboard_loans
+from loanbook.sources.tables import LoanBook, open_book
 from tests.brute_cleaning import canonical, clean_record
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
@@ -131,3 +133,50 @@ def test_restatements_match_plain_comparison(spark, data_dir, scale):
             for c in COMPARED_COLUMNS if old[c] != new[c]]
     assert want and any(r[-3] for r in want)
     assert_same_rows(restatement_changes(spark, f"{data_dir}/{scale}").collect(), want)
+
+
+def cleaned_extracts(con):
+    """(landed_at, file_id, line_no) and the values of every valid extract record."""
+    for header, source, line, *order in con.execute("""
+            SELECT f.header, f.source, l.line, f.landed_at, f.file_id, l.line_no
+            FROM extract_line l JOIN extract_file f ON l.file_id = f.file_id""").fetchall():
+        record, _ = clean_record(header, source, line)
+        if record:
+            yield order, record
+
+
+def current_versions(con):
+    rows = con.execute(CURRENT_ROWS_SQL + f"SELECT {', '.join(S.SNAPSHOT_COLUMNS)} FROM cur").fetchall()
+    return {r[:2]: r for r in rows}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_key_clashes_match_plain_counts(spark, data_dir, scratch_dir, scale):
+    con = duck_for(f"{data_dir}/{scale}")
+    history, found = current_versions(con), {}
+    for _, r in cleaned_extracts(con):
+        found.setdefault((r["end_of_period"], r["loan_number"]), []).append(tuple(r.values()))
+    want = [(*k, len(rows), len(set(rows)), k in history) for k, rows in found.items() if len(rows) > 1 or k in history]
+    assert_same_rows(ingest.check_snapshot_keys(spark, f"{data_dir}/{scale}", scratch_dir).collect(), want)
+    # A batch with clashes is not handed on.
+    assert want and not os.path.exists(f"{scratch_dir}/accepted")
+
+
+def test_a_batch_without_clashes_is_accepted(spark, sf001, scratch_dir):
+    book = open_book(spark, sf001)
+    line = book.lines.join(book.files, "file_id").where("header LIKE '%eriod%'").orderBy("file_id", "line_no")
+    fresh = ingest.ingest_extracts(spark, book).where("end_of_period > '2024-12-31'").orderBy("file_id", "line_no").first()
+    lines = line.where(f"file_id = {fresh.file_id} AND line_no = {fresh.line_no}").select("file_id", "line_no", "line")
+    one = LoanBook(spark, sf001, lines=lines)
+    assert ingest.check_snapshot_keys(spark, one, scratch_dir).isEmpty()
+    assert spark.read.parquet(f"{scratch_dir}/accepted").count() == 1
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_merged_history_matches_plain_merge(spark, data_dir, scale):
+    con = duck_for(f"{data_dir}/{scale}")
+    merged = {k: (*r, "history") for k, r in current_versions(con).items()}
+    for _, r in sorted(cleaned_extracts(con), key=lambda x: x[0]):
+        values = tuple(r[c] for c in S.SNAPSHOT_COLUMNS)
+        merged[values[:2]] = (*values, "extract")
+    assert_same_rows(ingest.upsert_extracts_into_history(spark, f"{data_dir}/{scale}").collect(), merged.values())
