@@ -30,7 +30,7 @@ KINDS = list(PATTERNS)
 #: What may be an identifier: at least five characters that have digits, after at most four
 #: letters. It may be written in groups with single spaces between them, if each group has
 #: digits; a single capital may follow.
-CANDIDATE = (r"\b(?:[A-Za-z]{1,4}+[\x20-]?)?+[0-9](?:[A-Za-z0-9]|[./-](?=[A-Za-z0-9])|\x20(?=[A-Za-z]{0,2}[0-9])){4,}+"
+CANDIDATE = (r"\b(?:[A-Z]{2}\x20|[A-Za-z]{1,4}+-?)?+[0-9](?:[A-Za-z0-9]|[./-](?=[A-Za-z0-9])|\x20(?=[A-Za-z]{0,2}[0-9])){4,}+"
              r"(?:\x20[A-Z]\b)?+")
 CONTEXT = "context"
 
@@ -39,6 +39,9 @@ ROUNDS = 3
 #: last word alone says less than the last two words, so it must hold for more of them.
 MIN_INSTANCES, MIN_INSTANCES_OF_A_WORD = 3, 8
 MIN_CONFIDENCE, MIN_CONFIDENCE_OF_A_WORD = 0.7, 0.9
+#: Such a word must also stand before an identifier this often when it is used at all, which
+#: words like "the" never do.
+MIN_SPECIFICITY = 0.1
 
 SPAN = "struct<kind: string, start: bigint, end: bigint, value: string>"
 
@@ -118,6 +121,19 @@ def _patterns(context: Column) -> Column:
                     lambda p: p != "")
 
 
+def _is_one_word() -> Column:
+    return ~F.col("context").contains(" ")
+
+
+def specific_patterns(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """The patterns without single words that mostly stand elsewhere."""
+    words = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("context"))
+    uses = words.join(patterns.where(_is_one_word()).select("context"), "context", "left_semi").groupBy("context").agg(
+        F.count(F.lit(1)).alias("uses"))
+    return patterns.join(uses, "context", "left").where(
+        ~_is_one_word() | (F.col("instances") >= MIN_SPECIFICITY * F.col("uses")))
+
+
 def confident_patterns(spans: DataFrame) -> DataFrame:
     """The contexts that mostly introduce personal data, with their confidence.
 
@@ -126,7 +142,7 @@ def confident_patterns(spans: DataFrame) -> DataFrame:
     edges = (spans.select(F.explode(F.concat("base", "other")).alias("s"))
              .select(F.explode(_patterns(F.col("s.context"))).alias("context"), "s.value", "s.kind")
              .groupBy("context", "value").agg(F.max((F.col("kind") != CONTEXT).cast("double")).alias("seed")))
-    one_word = ~F.col("context").contains(" ")
+    one_word = _is_one_word()
     scored = edges.withColumn("confidence", F.col("seed"))
     for _ in range(ROUNDS):
         patterns = scored.groupBy("context").agg(
@@ -146,7 +162,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "personal-data")
     found = scratch.write(find_spans(docs), "spans")
-    edges = scratch.write(confident_patterns(found), "patterns").select("context")
+    patterns = scratch.write(confident_patterns(found), "patterns")
+    edges = scratch.write(specific_patterns(docs, patterns), "specific-patterns").select("context")
     discovered = (found.select("doc_id", F.explode("other").alias("span"))
                   .select("doc_id", "span", F.explode(_patterns(F.col("span.context"))).alias("context"))
                   .join(edges, "context").groupBy("doc_id").agg(F.sort_array(F.collect_set(
