@@ -4,7 +4,8 @@ Comparing every window with every other would need a row per position. Content p
 instead. Of all shorter windows inside a window, the one with the least hash is its
 anchor; equal windows have equal anchors at equal places. Neighbouring windows mostly share
 their anchor, so a text becomes a short list of stretches: an anchor and the run of windows
-that belong to it. Then
+that belong to it. Text that goes on repeating itself, like a line of dashes, gives equal
+stretches in a row, which are kept as one with their number. Then
 
 1. stretches whose anchor occurs once are unlike anything else and drop out;
 2. stretches that occur whole more than once consist of repeated windows only;
@@ -50,7 +51,8 @@ class Search:
 
 
 def _stretches(docs: DataFrame, search: Search) -> DataFrame:
-    """doc_id, first (window start in the text), n (windows), anchor and whole (hashes)."""
+    """doc_id, first (window start in the text), n (windows), times (how often the stretch
+    stands in a row), anchor and whole (hashes)."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in text_blocks(batches):
             values, first = search.items(block)
@@ -66,12 +68,16 @@ def _stretches(docs: DataFrame, search: Search) -> DataFrame:
             anchor = chosen[heads].astype(np.int64)
             whole = mix(hasher(begin, begin + n - 1 + search.window) + (anchor - begin).astype(np.uint64))
             text = np.searchsorted(first, begin, "right") - 1
+            new = np.flatnonzero(np.concatenate([[True], (whole[1:] != whole[:-1]) | (n[1:] != n[:-1]) | (text[1:] != text[:-1])]))
+            times = np.diff(np.append(new, len(n)))
+            text, begin, n, anchor, whole = (x[new] for x in (text, begin, n, anchor, whole))
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id").take(pa.array(text)), pa.array((begin - first[text]).astype(np.int32)),
-                 pa.array(n.astype(np.int32)), pa.array(signed(hashes[anchor])), pa.array(signed(whole))],
-                names=["doc_id", "first", "n", "anchor", "whole"])
+                 pa.array(n.astype(np.int32)), pa.array(times.astype(np.int32)), pa.array(signed(hashes[anchor])), pa.array(signed(whole))],
+                names=["doc_id", "first", "n", "times", "anchor", "whole"])
 
-    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, first int, n int, anchor long, whole long")
+    return docs.select("doc_id", "text").mapInArrow(
+        cut, "doc_id long, first int, n int, times int, anchor long, whole long")
 
 
 def window_hashes(probes: DataFrame, search: Search, lengths: list[int]) -> DataFrame:
@@ -114,17 +120,17 @@ def repeated_windows(docs: DataFrame, search: Search, scratch: Scratch,
     Only stretches with copies = 1 need an answer.
     """
     cut = scratch.write(_stretches(docs, search), "stretches")
-    shared = cut.groupBy("anchor").count().where("count > 1").select("anchor")
+    shared = cut.groupBy("anchor").agg(F.sum("times").alias("uses")).where("uses > 1").select("anchor")
     found = scratch.write(cut.join(shared, "anchor", "left_semi"), "shared")
     scratch.drop("stretches")
     distinct = scratch.write(found.groupBy("anchor", "whole").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "first", "n")).alias("one")), "distinct")
+        F.sum("times").alias("copies"), F.min(F.struct("doc_id", "first", "n")).alias("one")), "distinct")
     whole = found.join(distinct.where("copies > 1").select("anchor", "whole"), ["anchor", "whole"], "left_semi")
     rivals = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("rivals")).where("rivals > 1")
     spans = distinct.join(rivals, "anchor").groupBy("one.doc_id").agg(F.collect_list(
         F.struct("one.first", "one.n", "copies", "anchor", "rivals")).alias("spans"))
     probes = docs.select("doc_id", "text").join(spans, "doc_id")
-    return whole.select("doc_id", "first", "n").union(compare(probes))
+    return whole.select("doc_id", "first", (F.col("n") * F.col("times")).alias("n")).union(compare(probes))
 
 
 def with_repeats(docs: DataFrame, repeated: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from loanbook.llm import repeated_bytes
 from loanbook.llm.repeated_bytes import remove_repeated_bytes
 from loanbook.llm.repeated_passages import doubled_lengths, remove_repeated_passages
+from loanbook.llm.repeats import Search, _stretches, bytes_of, words_of
 from loanbook.llm.run_index import RunIndex
 from tests.llm.corpus import ODD, frame, words
 
@@ -18,6 +19,8 @@ def texts():
     shared = words(1, 60)
     out = {i: f"{words(10 + i, 40)} {shared} {words(50 + i, 40)}" for i in range(6)}
     out |= {10: words(3, 200), 11: words(3, 200), 12: words(3, 200).replace(" ", "  ", 1), 13: " ".join([words(4, 50)] * 3)}
+    # Text that goes on repeating itself, once on its own and once around a shared passage.
+    out |= {20: "-" * 700, 21: "a b " * 90, 22: f"{'= ' * 150}{shared}{' =' * 150}", 23: "xyz" * 150 + words(9, 10)}
     return out | {14: words(5, 35), 15: words(5, 35), 16: words(6, 34), 17: words(6, 34)} | ODD
 
 
@@ -57,6 +60,12 @@ def test_repeated_bytes_match_brute_force(spark, monkeypatch, most):
         assert row.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_text_that_repeats_itself_gives_few_stretches(spark):
+    docs = frame(spark, {1: "-" * 100_000, 2: "ab cd " * 20_000})
+    assert _stretches(docs, Search(bytes_of, 200, 50)).count() < 20
+    assert _stretches(docs, Search(words_of, 35, 9)).count() < 10
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(frame(spark, {})).count() == 0
     assert remove_repeated_bytes(frame(spark, {})).count() == 0
