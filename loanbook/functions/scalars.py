@@ -46,25 +46,6 @@ def replace_zero(c: "Column | str", value=1) -> Column:
     return F.when(c == 0, F.lit(value)).otherwise(c)
 
 
-def round_half_up(c: "Column | str", scale: int) -> Column:
-    """ROUND with ties away from zero (not banker's rounding)."""
-    return F.round(col(c), scale)
-
-
-def true_divide(num: "Column | str", den: "Column | str") -> Column:
-    """Division that never truncates to an integer and gives NULL for a zero divisor."""
-    return F.try_divide(col(num).cast("decimal(38,6)"), col(den).cast("decimal(38,6)"))
-
-
-def row_arithmetic(a: "Column | str", op: str, b: "Column | str") -> Column:
-    """Row-wise + or -, NULL when either side is NULL."""
-    if op == "+":
-        return col(a) + col(b)
-    if op == "-":
-        return col(a) - col(b)
-    raise ValueError(f"unsupported operator {op!r}")
-
-
 def _unscaled(c: Column, scale: int) -> Column:
     """The integer 10**scale * c, as decimal(38,0); exact for decimals of that scale."""
     return (c * F.lit(10 ** scale).cast(T.DecimalType(19, 0))).cast(T.DecimalType(38, 0))

@@ -16,29 +16,6 @@ from pyspark.sql import functions as F
 from loanbook.functions.scalars import col, exact_ratio, replace_zero
 
 
-def agg_sum(c: "Column | str") -> Column:
-    """Sum skipping NULLs; NULL on empty input or when every value is NULL."""
-    return F.sum(col(c))
-
-
-def agg_count(c: "Column | str | None" = None) -> Column:
-    """Count of non-NULL values (of rows when no column is given); 0 on empty input."""
-    return F.count(F.lit(1) if c is None else col(c))
-
-
-def agg_count_distinct(c: "Column | str") -> Column:
-    """Exact distinct count of non-NULL values."""
-    return F.count_distinct(col(c))
-
-
-def agg_max(c: "Column | str") -> Column:
-    return F.max(col(c))
-
-
-def group_aggregate(df: DataFrame, keys: Sequence["Column | str"], aggs: Sequence[Column]) -> DataFrame:
-    return df.groupBy(*keys).agg(*aggs)
-
-
 def distinct_by_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Distinct rows reduced to one per key: the smallest by ``order`` (then by value)."""
     others = [c for c in df.columns if c != key]
@@ -46,12 +23,6 @@ def distinct_by_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return ranked.select(key, *[F.col(f"_r.{c}").alias(c) for c in others])
 
 
-def mean_half_up(sum_col: "Column | str", count_col: "Column | str", scale: int,
-                 value_scale: int) -> Column:
-    """sum / count rounded half up to ``scale`` places; NULL when count is 0."""
-    return exact_ratio(sum_col, count_col, scale, num_scale=value_scale, den_scale=0)
-
-
 def ratio_of_sums(num: "Column | str", den: "Column | str", scale: int = 4,
                   zero_as_one: bool = False) -> Column:
     """Ratio of two decimal(., 2) sums to ``scale`` places.

@@ -57,15 +57,6 @@ def filter_type(df: DataFrame, values: Sequence[str]) -> DataFrame:
     return df.where(text_in("loan_type", values))
 
 
-def filter_nonzero(df: DataFrame, column: str) -> DataFrame:
-    """Drops zero, and so NULL too."""
-    return df.where(F.col(column) != 0)
-
-
-def filter_not_null(df: DataFrame, column: str) -> DataFrame:
-    return df.where(F.col(column).isNotNull())
-
-
 def latest_year(df: DataFrame, column: str, anchor_year: int | None, offset: int = 0) -> DataFrame:
     """Rows whose year of ``column`` is ``anchor_year - offset``; none when there is no anchor."""
     if anchor_year is None:
@@ -87,10 +78,6 @@ def months_window(column: "Column | str", anchor: dt.date | None, months: int) -
     return c.between(a, shift_months(a, months))
 
 
-def relative_month_window(df: DataFrame, column: str, anchor: dt.date | None, months: int) -> DataFrame:
-    return df.where(months_window(column, anchor, months))
-
-
 @dataclass(frozen=True)
 class PortfolioFilters:
     """The dashboard filters. Each is optional; all given ones must hold."""
@@ -120,7 +107,7 @@ def apply_filters(df: DataFrame, filters: PortfolioFilters | None) -> DataFrame:
 
 
 __all__ = [
-    "PortfolioFilters", "apply_filters", "filter_country", "filter_nonzero", "filter_not_null",
+    "PortfolioFilters", "apply_filters", "filter_country",
     "filter_region", "filter_status", "filter_text", "filter_type", "filter_year_range",
-    "latest_year", "months_window", "relative_month_window", "text_in", "year_of",
+    "latest_year", "months_window", "text_in", "year_of",
 ]

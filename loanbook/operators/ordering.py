@@ -1,4 +1,4 @@
-"""Sorts and appends."""
+"""Sorts with a stable order of ties."""
 
 from __future__ import annotations
 
@@ -21,8 +21,3 @@ def sort_multi_key(df: DataFrame, columns: Sequence[str], descending: bool) -> D
     if descending:
         return df.orderBy(*[F.col(c).desc_nulls_last() for c in columns])
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in columns])
-
-
-def append_rows(existing: DataFrame, new: DataFrame) -> DataFrame:
-    """Union-all by column name."""
-    return existing.unionByName(new)

@@ -64,12 +64,6 @@ def load_staging_csv(spark: SparkSession, path: str, null_token: str = "") -> Da
             .schema(S.SNAPSHOT_SCHEMA).csv(path))
 
 
-def replace_staging(df: DataFrame, path: str) -> DataFrame:
-    """Replaces the staging table at ``path`` with this batch and returns it read back."""
-    df.select(*S.SNAPSHOT_COLUMNS).write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(S.SNAPSHOT_SCHEMA).parquet(path)
-
-
 def shape_audit(raw: DataFrame, clean: Callable[[DataFrame], DataFrame]
                 ) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
     """Row and column counts before and after cleaning, observed while the data flows
