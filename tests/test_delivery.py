@@ -13,7 +13,9 @@ from loanbook import schema as S
 from loanbook.operators.current import CURRENT_ROWS_SQL
 from loanbook.plans import ingest, warehouse
 from loanbook.plans.loan_history import COMPARED_COLUMNS, restatement_changes
+from loanbook.plans.history_store import HistoryStore
 from loanbook.plans.warehouse import load_files, read_warehouse, refresh_dashboard_loans
+from loanbook.plans.withdrawals import withdraw_extract_files
 from loanbook.sources.tables import LoanBook, open_book
 from tests.brute_cleaning import canonical, clean_record
 from tests.compare import assert_same_rows
@@ -180,3 +182,32 @@ def test_merged_history_matches_plain_merge(spark, data_dir, scale):
         values = tuple(r[c] for c in S.SNAPSHOT_COLUMNS)
         merged[values[:2]] = (*values, "extract")
     assert_same_rows(ingest.upsert_extracts_into_history(spark, f"{data_dir}/{scale}").collect(), merged.values())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_withdrawn_files_leave_no_trace(spark, data_dir, scratch_dir, scale):
+    con = duck_for(f"{data_dir}/{scale}")
+    faulty = {i for i, in con.execute("SELECT file_id FROM extract_file WHERE lower(source) = 'api'").fetchall()}
+    batches = dict(((p, n), b) for p, n, b in con.execute(
+        CURRENT_ROWS_SQL + "SELECT end_of_period, loan_number, batch_id FROM cur").fetchall())
+
+    def merged(left_out):
+        rows = {k: (r, None, batches[k]) for k, r in current_versions(con).items()}
+        for (_, file_id, _), r in sorted(cleaned_extracts(con), key=lambda x: x[0]):
+            if file_id not in left_out:
+                values = tuple(r[c] for c in S.SNAPSHOT_COLUMNS)
+                rows[values[:2]] = values, file_id, None
+        return rows
+
+    start, want = merged(()), merged(faulty)
+    changes = [(*k, "restored" if k in want else "removed", f, *want.get(k, (None,) * 3)[1:])
+               for k, (_, f, _) in start.items() if f in faulty]
+    assert {c[2] for c in changes} == {"restored", "removed"}
+    assert_same_rows(withdraw_extract_files(spark, f"{data_dir}/{scale}", scratch_dir).collect(), changes)
+    stored = lambda: HistoryStore(spark, scratch_dir).rows().drop("origin").collect()
+    want = [(*r, f, b) for r, f, b in want.values()]
+    assert_same_rows(stored(), want)
+    assert withdraw_extract_files(spark, f"{data_dir}/{scale}", scratch_dir).isEmpty()
+    assert_same_rows(stored(), want)
+    ingest.upsert_extracts_into_history(spark, f"{data_dir}/{scale}", scratch_dir)
+    assert_same_rows(stored(), want)
