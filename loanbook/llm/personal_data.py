@@ -44,28 +44,70 @@ MIN_CONFIDENCE, MIN_CONFIDENCE_OF_A_WORD = 0.7, 0.9
 MIN_SPECIFICITY = 0.1
 
 SPAN = "struct<kind: string, start: bigint, end: bigint, value: string>"
+SPAN_IN_CONTEXT = "struct<kind: string, start: bigint, end: bigint, value: string, context: string>"
+
+#: The context of a span is looked for in so many characters before it.
+CONTEXT_CHARACTERS = 64
+
+#: Appending to an array copies it, so results are gathered in chunks of so many.
+CHUNK = 256
+#: Counting characters starts at the front of a string, so long texts are cut up in such blocks.
+TEXT_BLOCK = 1024
+
+
+def _with(value: Column, use) -> Column:
+    """use(value), with value computed only once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _scan(items: Column, first: Column, step, output, output_type: str) -> Column:
+    """output(state, item) of every item in turn, without NULLs. The state starts as `first` and
+    moves on by step(state, item). Takes time in proportion to the items."""
+    def add(run: Column, item: Column) -> Column:
+        return F.struct(step(run["state"], item).alias("state"), F.array_append(run["out"], output(run["state"], item)).alias("out"))
+
+    def add_chunk(run: Column, chunk: Column) -> Column:
+        start = F.struct(run["state"].alias("state"), F.array().cast(f"array<{output_type}>").alias("out"))
+        return F.aggregate(chunk, start, add, lambda done: F.struct(
+            done["state"].alias("state"), F.array_append(run["out"], done["out"]).alias("out")))
+
+    def scan(items: Column) -> Column:
+        chunks = F.transform(F.sequence(F.lit(0), F.floor(F.size(items) / CHUNK).cast("int")),
+                             lambda i: F.slice(items, i * CHUNK + 1, CHUNK))
+        start = F.struct(first.alias("state"), F.array().cast(f"array<array<{output_type}>>").alias("out"))
+        return F.aggregate(chunks, start, add_chunk, lambda done: F.flatten(done["out"]))
+
+    return F.filter(_with(items, scan), lambda x: x.isNotNull())
 
 
 def _spans(text: str, kind: str, pattern: str, valid) -> Column:
-    """Spans of the matches of a pattern that are valid, leftmost first and not overlapping.
+    """Spans of the matches of a pattern that are valid, leftmost first and not overlapping,
+    each with the words before it.
 
     Spark returns what matches and what stands between, but no positions; the lengths of
     both add up to them.
     """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    pairs = _with(matches, lambda found: F.zip_with(
+        F.slice(between, 1, F.size(found)), found, lambda a, b: F.struct(a.alias("gap"), b.alias("match"))))
 
-    def add(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["0"])
-        end = begin + F.length(pair["1"])
-        span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), pair["1"].alias("value"))
-        return F.struct(end.alias("at"), F.when(valid(pair["1"]), F.array_append(state["spans"], span)).otherwise(
-            state["spans"]).alias("spans"))
+    def end_of(*parts: Column) -> Column:
+        return F.right(F.concat(*(F.right(p, F.lit(CONTEXT_CHARACTERS)) for p in parts)), F.lit(CONTEXT_CHARACTERS))
 
-    pairs = F.zip_with(F.slice(between, 1, F.size(matches)), matches, lambda a, b: F.struct(a.alias("0"), b.alias("1")))
-    found = F.aggregate(pairs, start, add, lambda state: state["spans"])
-    return F.when(F.col(text).rlike(pattern), found).otherwise(F.array().cast(f"array<{SPAN}>"))
+    def step(state: Column, pair: Column) -> Column:
+        return F.struct((state["at"] + F.length(pair["gap"]) + F.length(pair["match"])).alias("at"),
+                        end_of(state["before"], pair["gap"], pair["match"]).alias("before"))
+
+    def span(state: Column, pair: Column) -> Column:
+        start = state["at"] + F.length(pair["gap"])
+        return F.when(valid(pair["match"]), F.struct(
+            F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(pair["match"])).alias("end"),
+            pair["match"].alias("value"), _last_words(end_of(state["before"], pair["gap"])).alias("context")))
+
+    first = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("before"))
+    return F.when(F.col(text).rlike(pattern), _scan(pairs, first, step, span, SPAN_IN_CONTEXT)).otherwise(
+        F.array().cast(f"array<{SPAN_IN_CONTEXT}>"))
 
 
 def _digits(match: Column) -> Column:
@@ -92,11 +134,29 @@ VALID = {
 }
 
 
-def _context(text: str, start: Column) -> Column:
-    """The two words before a position, in lower case; empty at the start of a text."""
-    begin = F.greatest(F.lit(0), start - 64)
-    return F.regexp_extract(F.lower(F.substr(F.col(text), (begin + 1).cast("int"), (start - begin).cast("int"))),
-                            r"((?:\S+\s+)?\S+)\s*$", 1)
+def _last_words(text: Column) -> Column:
+    """The last two words, in lower case; empty if there are none."""
+    return F.regexp_extract(F.lower(text), r"((?:\S+\s+)?\S+)\s*$", 1)
+
+
+def _outside(spans: Column, known: Column) -> Column:
+    """The spans, which don't overlap each other, that overlap none of the known ones.
+
+    Both are put in order. On the way forward, a span must start after every known one so far
+    has ended; on the way back, it must end before the last known one seen starts.
+    """
+    def marked(spans: Column, is_known: bool) -> Column:
+        return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(not is_known).alias("new"), s.alias("span")))
+
+    mark = f"struct<start: bigint, new: boolean, span: {SPAN_IN_CONTEXT}>"
+    ordered = F.array_sort(F.concat(marked(known, True), marked(spans, False)))
+    forward = _scan(
+        ordered, F.lit(0).cast("long"), lambda reach, x: F.when(x["new"], reach).otherwise(F.greatest(reach, x["span"]["end"])),
+        lambda reach, x: F.when(~x["new"] | (reach <= x["start"]), x), mark)
+    back = _scan(
+        F.reverse(forward), F.lit(2 ** 62).cast("long"), lambda next_start, x: F.when(x["new"], next_start).otherwise(x["start"]),
+        lambda next_start, x: F.when(x["new"] & (x["span"]["end"] <= next_start), x["span"]), SPAN_IN_CONTEXT)
+    return F.when((F.size(spans) == 0) | (F.size(known) == 0), spans).otherwise(F.reverse(back))
 
 
 def find_spans(docs: DataFrame) -> DataFrame:
@@ -105,13 +165,8 @@ def find_spans(docs: DataFrame) -> DataFrame:
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = text.select("doc_id", "text", *(_spans("text", k, PATTERNS[k], VALID[k]).alias(k) for k in KINDS),
                         _spans("text", CONTEXT, CANDIDATE, lambda m: F.length(_digits(m)) >= 4).alias("any"))
-    found = found.select("doc_id", "text", F.concat(*KINDS).alias("base"), "any")
-    other = F.filter("any", lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
-
-    def placed(spans: Column) -> Column:
-        return F.transform(spans, lambda s: s.withField("context", _context("text", s["start"])))
-
-    return found.select("doc_id", placed(F.col("base")).alias("base"), placed(other).alias("other"))
+    found = found.select("doc_id", F.concat(*KINDS).alias("base"), "any")
+    return found.select("doc_id", "base", _outside(F.col("any"), F.col("base")).alias("other"))
 
 
 def _patterns(context: Column) -> Column:
@@ -198,19 +253,20 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
         F.col("doc_id").alias(found_in),
         F.array_sort(F.transform(F.concat("base", "discovered"), lambda s: F.struct(
             s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))).alias(found_spans))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
 
-    def cut(begin: Column, end: Column) -> Column:
-        return F.substr("text", (begin + 1).cast("int"), (end - begin).cast("int"))
+    def redact(blocks: Column) -> Column:
+        def cut(begin: Column, end: Column) -> Column:
+            block = F.floor(begin / TEXT_BLOCK)
+            near = F.slice(blocks, (block + 1).cast("int"), (F.floor(end / TEXT_BLOCK) - block + 1).cast("int"))
+            return F.substr(F.array_join(near, ""), (begin % TEXT_BLOCK + 1).cast("int"), (end - begin).cast("int"))
 
-    def add(state: Column, span: Column) -> Column:
-        clear = span["start"] >= state["at"]
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(clear, F.concat(
-            state["out"], cut(state["at"], span["start"]), F.lit("["), F.upper(span["kind"]), F.lit("]"))).otherwise(
-                state["out"]).alias("out"))
+        pieces = _scan(
+            F.col(found_spans), F.lit(0).cast("long"), lambda at, s: F.greatest(at, s["end"]),
+            lambda at, s: F.when(s["start"] >= at, F.concat(cut(at, s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))), "string")
+        last = F.array_max(F.transform(found_spans, lambda s: s["end"]))
+        return F.concat(F.array_join(pieces, ""), cut(last, F.greatest(F.length("text").cast("long"), last)))
 
-    length = F.length("text").cast("long")
-    redacted = F.aggregate(found_spans, start, add, lambda s: F.concat(s["out"], cut(s["at"], F.greatest(length, s["at"]))))
+    redacted = _with(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{TEXT_BLOCK}}}"), F.lit(0)), redact)
     joined = docs.join(spans.where(F.size(found_spans) > 0), docs["doc_id"] == spans[found_in], "left")
     redacted = joined.withColumn(redacted_text, F.when(F.size(found_spans) > 0, redacted))
     columns = {"text": F.coalesce(redacted_text, "text").alias("text")}
