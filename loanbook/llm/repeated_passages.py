@@ -48,9 +48,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     def compare(probes: DataFrame) -> DataFrame:
         candidates = scratch.write(window_hashes(probes, search, levels[1:] or levels), "candidates")
         for level in range(max(1, len(levels) - 1)):
-            again = candidates.groupBy(f"h{level}").count().where("count > 1").select(f"h{level}")
+            again = candidates.groupBy(f"h{level}").agg(F.sum("copies").alias("uses")).where("uses > 1").select(f"h{level}")
             candidates = candidates.join(again, f"h{level}", "left_semi")
-        return candidates.where("copies = 1").select("doc_id", F.col("at").alias("first"), F.lit(1).alias("n"))
+        return candidates.select("doc_id", "first", "at", F.lit(1).alias("windows"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in text_blocks(batches):

@@ -8,9 +8,9 @@ that belong to it. Text that goes on repeating itself, like a line of dashes, gi
 stretches in a row, which are kept as one with their number. Then
 
 1. stretches whose anchor occurs once are unlike anything else and drop out;
-2. stretches that occur whole more than once consist of repeated windows only;
-3. what is left, mostly the edges of copied passages, must be compared window by window.
-   How is up to the caller, who gets each distinct stretch once.
+2. of equal stretches one is kept, with the number of its copies;
+3. the windows of these are compared. How is up to the caller;
+4. what is found in a stretch holds for all its copies.
 """
 
 from __future__ import annotations
@@ -81,9 +81,10 @@ def _stretches(docs: DataFrame, search: Search) -> DataFrame:
 
 
 def window_hashes(probes: DataFrame, search: Search, lengths: list[int]) -> DataFrame:
-    """doc_id, at, copies and a hash per length for every window of the probes.
+    """doc_id, first, at, copies and a hash per length for every window of the probes.
 
-    h0 is the hash of the first lengths[0] items of the window, and so on.
+    The window starts `at` items after the start of its stretch, `first`. h0 is the hash of its
+    first lengths[0] items, and so on.
     """
     names = [f"h{i}" for i in range(len(lengths))]
 
@@ -94,14 +95,14 @@ def window_hashes(probes: DataFrame, search: Search, lengths: list[int]) -> Data
             text, spans = list_items(rows.column("spans"))
             first, n, copies = (spans.field(f).to_numpy() for f in ("first", "n", "copies"))
             which = np.repeat(np.arange(len(n)), n)
-            at = first[which] + np.arange(len(which)) - np.repeat(np.cumsum(n) - n, n)
-            place = starts[text[which]] + at
+            at = np.arange(len(which)) - np.repeat(np.cumsum(n) - n, n)
+            place = starts[text[which]] + first[which] + at
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id").take(pa.array(text[which])), pa.array(at.astype(np.int32)), pa.array(copies[which]),
-                 *(pa.array(signed(hasher(place, place + k))) for k in lengths)],
-                names=["doc_id", "at", "copies", *names])
+                [rows.column("doc_id").take(pa.array(text[which])), pa.array(first[which]), pa.array(at.astype(np.int32)),
+                 pa.array(copies[which]), *(pa.array(signed(hasher(place, place + k))) for k in lengths)],
+                names=["doc_id", "first", "at", "copies", *names])
 
-    return probes.mapInArrow(emit, "doc_id long, at int, copies long, " + ", ".join(f"{n} long" for n in names))
+    return probes.mapInArrow(emit, "doc_id long, first int, at int, copies long, " + ", ".join(f"{n} long" for n in names))
 
 
 def list_items(column: pa.ListArray) -> tuple[np.ndarray, pa.StructArray]:
@@ -115,9 +116,9 @@ def repeated_windows(docs: DataFrame, search: Search, scratch: Scratch,
     """(doc_id, first, n): runs of window starts whose windows occur more than once.
 
     compare gets documents (doc_id, text) with spans, an array of distinct stretches (first,
-    n, copies, anchor, rivals) that share their anchor with `rivals` others, and returns
-    (doc_id, first, n) for windows that occur again in a stretch of their own or another.
-    Only stretches with copies = 1 need an answer.
+    n, copies, anchor, rivals), of which `rivals` share the anchor. It returns (doc_id, first,
+    at, windows) for every run of `windows` windows, `at` items after the start of their
+    stretch, that occur more than once in the stretches and their copies.
     """
     cut = scratch.write(_stretches(docs, search), "stretches")
     shared = cut.groupBy("anchor").agg(F.sum("times").alias("uses")).where("uses > 1").select("anchor")
@@ -125,12 +126,17 @@ def repeated_windows(docs: DataFrame, search: Search, scratch: Scratch,
     scratch.drop("stretches")
     distinct = scratch.write(found.groupBy("anchor", "whole").agg(
         F.sum("times").alias("copies"), F.min(F.struct("doc_id", "first", "n")).alias("one")), "distinct")
-    whole = found.join(distinct.where("copies > 1").select("anchor", "whole"), ["anchor", "whole"], "left_semi")
-    rivals = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("rivals")).where("rivals > 1")
+    rivals = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("rivals"))
     spans = distinct.join(rivals, "anchor").groupBy("one.doc_id").agg(F.collect_list(
         F.struct("one.first", "one.n", "copies", "anchor", "rivals")).alias("spans"))
-    probes = docs.select("doc_id", "text").join(spans, "doc_id")
-    return whole.select("doc_id", "first", (F.col("n") * F.col("times")).alias("n")).union(compare(probes))
+    runs = compare(docs.select("doc_id", "text").join(spans, "doc_id")).groupBy("doc_id", "first").agg(
+        F.collect_list(F.struct("at", "windows")).alias("runs"), F.sum("windows").alias("windows"))
+    answers = distinct.select("anchor", "whole", "one.doc_id", "one.first").join(runs, ["doc_id", "first"]).drop("doc_id", "first")
+    # Where all windows repeat, so do those of the equal stretches that follow in a row.
+    all_of_it = F.array(F.struct("first", (F.col("n") * F.col("times")).alias("n")))
+    parts = F.transform("runs", lambda r: F.struct((F.col("first") + r["at"]).alias("first"), r["windows"].alias("n")))
+    return found.join(answers, ["anchor", "whole"]).select(
+        "doc_id", F.inline(F.when(F.col("windows") == F.col("n"), all_of_it).otherwise(parts)))
 
 
 def with_repeats(docs: DataFrame, repeated: DataFrame) -> DataFrame:

@@ -81,22 +81,25 @@ class RunIndex:
             going, width = going[~ends], width * 4
         return common
 
-    def long_matches(self, texts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """(text, position) wherever `length` bytes of the given texts occur elsewhere in the index.
+    def long_matches(self, copied: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """(text, position) wherever `length` bytes of a text occur elsewhere: in the index, or in
+        one of the copies that a text stands for if `copied` says that it has any.
 
         All texts are read backwards together, one byte a step. Each keeps its row and how
         far the suffixes in the rows above and below agree with it: the matching
         statistics. Inside a run a neighbour stays a neighbour and agrees in one byte more.
         At a run's edge the neighbour is the nearest run of the same byte, whose sampled
-        end says where to compare the text.
+        end says where to compare the text. A copy shares its text's row and agrees in all bytes
+        read so far.
         """
+        texts, twin = np.arange(len(self.starts)), np.zeros(len(self.starts), np.int64)
         row = self.end_rows[texts]
         at = self.starts[texts] + self.lengths[texts]
         above, below = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
         found_text, found_at = [], []
         while len(texts):
             alive = at > self.starts[texts]
-            texts, row, at, above, below = (x[alive] for x in (texts, row, at, above, below))
+            texts, row, at, above, below, twin = (x[alive] for x in (texts, row, at, above, below, twin))
             run = np.searchsorted(self.heads, row, "right") - 1
             first, last = row == self.heads[run], row == self.tails[run]
             at, above, below = at - 1, np.minimum(above + 1, length), np.minimum(below + 1, length)
@@ -105,7 +108,8 @@ class RunIndex:
                 near = other[run[edge]]
                 match[edge] = np.where(near >= 0, self._common(at[edge], sampled[near] - 1, length), 0)
             row = self.moved[run] + row - self.heads[run]
-            hit = (np.maximum(above, below) >= length) & (at + length <= self.starts[texts] + self.lengths[texts])
+            twin += copied[texts]
+            hit = (np.maximum(np.maximum(above, below), twin) >= length) & (at + length <= self.starts[texts] + self.lengths[texts])
             found_text.append(texts[hit])
             found_at.append(at[hit] - self.starts[texts[hit]])
         return np.concatenate([*found_text, []]).astype(np.int64), np.concatenate([*found_at, []]).astype(np.int64)

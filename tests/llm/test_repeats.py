@@ -76,9 +76,10 @@ def test_run_index_finds_every_long_match():
     for trial in range(40):
         parts = [bytes(rnd.choices(b"ab" if trial % 2 else b"abcd\x00\xff", k=rnd.randint(3, 60))) for _ in range(rnd.randint(1, 8))]
         length = rnd.choice([2, 4, 7])
-        seen = Counter(t[i:i + length] for t in parts for i in range(len(t) - length + 1))
+        copied = np.array([rnd.random() < 0.2 for _ in parts])
+        seen = Counter(t[i:i + length] for t, c in zip(parts, copied) for i in range(len(t) - length + 1) for _ in range(1 + c))
         expected = {(j, i) for j, t in enumerate(parts) for i in range(len(t) - length + 1) if seen[t[i:i + length]] > 1}
-        text, at = RunIndex(parts).long_matches(np.arange(len(parts)), length)
+        text, at = RunIndex(parts).long_matches(copied, length)
         assert set(zip(text.tolist(), at.tolist(), strict=True)) == expected
 
 
