@@ -75,7 +75,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFr
     scratch = Scratch(docs.sparkSession, "repeated-bytes")
     search = Search(bytes_of, window, min(ANCHOR_BYTES, window))
 
-    def compare(probes: DataFrame) -> DataFrame:
+    def compare(probes: DataFrame, scratch: Scratch) -> DataFrame:
         probes = scratch.write(probes, "probes")
         crowded = probes.withColumn("spans", F.filter("spans", lambda s: s["rivals"] > MAX_RIVALS)).where("size(spans) > 0")
         hashes = window_hashes(crowded, search, [window])
@@ -103,7 +103,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFr
                  pa.array([hashlib.sha256(t).hexdigest() for t in texts]), pa.array(texts, pa.binary())],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    repeated = scratch.write(repeated_windows(docs, search, scratch, compare), "repeated")
+    repeated = repeated_windows(docs, search, scratch, compare)
     return with_repeats(docs, repeated).mapInArrow(
         keep, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 

@@ -45,11 +45,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     levels = doubled_lengths(min(FIRST_LEVEL, window), window)
     search = Search(words_of, window, levels[0])
 
-    def compare(probes: DataFrame) -> DataFrame:
+    def compare(probes: DataFrame, scratch: Scratch) -> DataFrame:
         candidates = scratch.write(window_hashes(probes, search, levels[1:] or levels), "candidates")
         for level in range(max(1, len(levels) - 1)):
             again = candidates.groupBy(f"h{level}").agg(F.sum("copies").alias("uses")).where("uses > 1").select(f"h{level}")
-            candidates = candidates.join(again, f"h{level}", "left_semi")
+            # Windows with copies repeat at every length, so only the others are looked up.
+            single = candidates.where("copies = 1").join(again, f"h{level}", "left_semi")
+            candidates = candidates.where("copies > 1").unionByName(single)
         return candidates.select("doc_id", "first", "at", F.lit(1).alias("windows"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +68,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
                  pa.array([hashlib.sha256(t).hexdigest() for t in texts]), pa.array([t.decode() for t in texts], pa.string())],
                 names=["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"])
 
-    repeated = scratch.write(repeated_windows(docs, search, scratch, compare), "repeated")
+    repeated = repeated_windows(docs, search, scratch, compare)
     return with_repeats(docs, repeated).mapInArrow(
         keep, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
 

@@ -112,13 +112,14 @@ def list_items(column: pa.ListArray) -> tuple[np.ndarray, pa.StructArray]:
 
 
 def repeated_windows(docs: DataFrame, search: Search, scratch: Scratch,
-                     compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                     compare: Callable[[DataFrame, Scratch], DataFrame]) -> DataFrame:
     """(doc_id, first, n): runs of window starts whose windows occur more than once.
 
     compare gets documents (doc_id, text) with spans, an array of distinct stretches (first,
     n, copies, anchor, rivals), of which `rivals` share the anchor. It returns (doc_id, first,
     at, windows) for every run of `windows` windows, `at` items after the start of their
-    stretch, that occur more than once in the stretches and their copies.
+    stretch, that occur more than once in the stretches and their copies. What it writes to its
+    scratch folder is removed once the result is stored.
     """
     cut = scratch.write(_stretches(docs, search), "stretches")
     shared = cut.groupBy("anchor").agg(F.sum("times").alias("uses")).where("uses > 1").select("anchor")
@@ -129,14 +130,18 @@ def repeated_windows(docs: DataFrame, search: Search, scratch: Scratch,
     rivals = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("rivals"))
     spans = distinct.join(rivals, "anchor").groupBy("one.doc_id").agg(F.collect_list(
         F.struct("one.first", "one.n", "copies", "anchor", "rivals")).alias("spans"))
-    runs = compare(docs.select("doc_id", "text").join(spans, "doc_id")).groupBy("doc_id", "first").agg(
+    compared = compare(docs.select("doc_id", "text").join(spans, "doc_id"), scratch.part("compared"))
+    runs = compared.groupBy("doc_id", "first").agg(
         F.collect_list(F.struct("at", "windows")).alias("runs"), F.sum("windows").alias("windows"))
     answers = distinct.select("anchor", "whole", "one.doc_id", "one.first").join(runs, ["doc_id", "first"]).drop("doc_id", "first")
     # Where all windows repeat, so do those of the equal stretches that follow in a row.
     all_of_it = F.array(F.struct("first", (F.col("n") * F.col("times")).alias("n")))
     parts = F.transform("runs", lambda r: F.struct((F.col("first") + r["at"]).alias("first"), r["windows"].alias("n")))
-    return found.join(answers, ["anchor", "whole"]).select(
-        "doc_id", F.inline(F.when(F.col("windows") == F.col("n"), all_of_it).otherwise(parts)))
+    repeated = scratch.write(found.join(answers, ["anchor", "whole"]).select(
+        "doc_id", F.inline(F.when(F.col("windows") == F.col("n"), all_of_it).otherwise(parts))), "repeated")
+    for done in ("shared", "distinct", "compared"):
+        scratch.drop(done)
+    return repeated
 
 
 def with_repeats(docs: DataFrame, repeated: DataFrame) -> DataFrame:
