@@ -5,8 +5,7 @@ the same anchor to the same index. Each index is a run-compressed Burrows-Wheele
 transform with sampled run ends; streaming its texts through it gives matching statistics,
 and matches of the wanted length are marked.
 
-Copies cost little: a stretch that occurs whole many times is indexed once, with the number
-of its copies. An anchor with very many different stretches would overfill its index, so its
+Copies cost little: a stretch that occurs whole many times is indexed once at most. An anchor with very many different stretches would overfill its index, so its
 windows are counted by their hashes instead; the answer is the same.
 """
 
@@ -30,9 +29,7 @@ from loanbook.llm.store import Scratch
 WINDOW_BYTES = 200
 ANCHOR_BYTES = 50
 INDEX_BYTES = 1_000_000
-
-#: An index takes some twenty times its text in memory, which is below 350 bytes a stretch.
-MAX_RIVALS = 20_000
+MAX_RIVALS = 1_000
 
 
 def _stretch_texts(probes: DataFrame, window: int) -> DataFrame:
@@ -53,7 +50,7 @@ def _stretch_texts(probes: DataFrame, window: int) -> DataFrame:
 def _matches(window: int):
     def find(rows: pd.DataFrame) -> pd.DataFrame:
         index = RunIndex(list(rows["bytes"]))
-        text, at = index.long_matches(rows["copies"].to_numpy() > 1, window)
+        text, at = index.long_matches(np.flatnonzero(rows["copies"] == 1), window)
         # Texts don't touch in the index, so successive places belong to one text.
         place = np.sort(index.starts[text] + at)
         heads = np.flatnonzero(np.diff(place, prepend=-2) != 1)
@@ -76,18 +73,23 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFr
     search = Search(bytes_of, window, min(ANCHOR_BYTES, window))
 
     def compare(probes: DataFrame, scratch: Scratch) -> DataFrame:
-        probes = scratch.write(probes, "probes")
+        # A stretch with copies consists of repeated windows. It is compared for the sake of others.
+        copied = probes.select("doc_id", F.inline(F.filter("spans", lambda s: s["copies"] > 1))).select(
+            "doc_id", "first", F.lit(0).alias("at"), F.col("n").alias("windows"))
+        probes = scratch.write(
+            probes.withColumn("spans", F.filter("spans", lambda s: s["rivals"] > 1)).where("size(spans) > 0"), "probes")
         crowded = probes.withColumn("spans", F.filter("spans", lambda s: s["rivals"] > MAX_RIVALS)).where("size(spans) > 0")
         hashes = window_hashes(crowded, search, [window])
         again = hashes.groupBy("h0").agg(F.sum("copies").alias("uses")).where("uses > 1").select("h0")
-        counted = hashes.join(again, "h0", "left_semi").select("doc_id", "first", "at", F.lit(1).alias("windows"))
+        counted = hashes.join(again, "h0", "left_semi").where("copies = 1").select(
+            "doc_id", "first", "at", F.lit(1).alias("windows"))
 
         indexed = probes.withColumn("spans", F.filter("spans", lambda s: s["rivals"] <= MAX_RIVALS)).where("size(spans) > 0")
         size = indexed.select(F.sum(F.aggregate("spans", F.lit(0).cast("long"), lambda t, s: t + s["n"] + window))).first()[0]
         shard = F.pmod(F.xxhash64("anchor"), F.lit(-(-(size or 1) // INDEX_BYTES)))
         matched = _stretch_texts(indexed, window).groupBy(shard.alias("shard")).applyInPandas(
             _matches(window), "doc_id long, first int, at int, windows int")
-        return matched.union(counted)
+        return copied.union(matched).union(counted)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in text_blocks(batches):
